@@ -29,20 +29,20 @@ def global_index(df: DataFrame, order: list, out: str = "index", partitions: int
     """
     n = _partitions(df, partitions)
     ranged = checkpointed(
-        df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_mid", F.monotonically_increasing_id())
+        df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("__gi_mid", F.monotonically_increasing_id())
     )
-    ranged = ranged.withColumn("_part", F.shiftright("_mid", 33))
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    ranged = ranged.withColumn("__gi_part", F.shiftright("__gi_mid", 33))
+    sizes = ranged.groupBy("__gi_part").agg(F.count(F.lit(1)).alias("__gi_n"))
     # one row per partition: the window below is bounded by the partition count
     offsets = sizes.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_n")).alias("_off"),
+        "__gi_part",
+        (F.sum("__gi_n").over(Window.orderBy("__gi_part").rowsBetween(Window.unboundedPreceding, 0)) - F.col("__gi_n")).alias("__gi_off"),
     )
-    local = F.col("_mid") - F.shiftleft(F.col("_part"), 33)
+    local = F.col("__gi_mid") - F.shiftleft(F.col("__gi_part"), 33)
     return (
-        ranged.join(F.broadcast(offsets), "_part")
-        .withColumn(out, (F.col("_off") + local).cast("long"))
-        .drop("_part", "_mid", "_off")
+        ranged.join(F.broadcast(offsets), "__gi_part")
+        .withColumn(out, (F.col("__gi_off") + local).cast("long"))
+        .drop("__gi_part", "__gi_mid", "__gi_off")
     )
 
 
@@ -53,9 +53,9 @@ def index_within(df: DataFrame, group: list[str], order: list, out: str = "index
     the group: the global index is computed over ``group + order`` and each
     group's first index is subtracted.
     """
-    indexed = global_index(df, [*group, *order], out="_gidx")
-    firsts = indexed.groupBy(*group).agg(F.min("_gidx").alias("_first"))
-    return indexed.join(firsts, group).withColumn(out, F.col("_gidx") - F.col("_first")).drop("_gidx", "_first")
+    indexed = global_index(df, [*group, *order], out="__iw_idx")
+    firsts = indexed.groupBy(*group).agg(F.min("__iw_idx").alias("__iw_first"))
+    return indexed.join(firsts, group).withColumn(out, F.col("__iw_idx") - F.col("__iw_first")).drop("__iw_idx", "__iw_first")
 
 
 def running_offset(df: DataFrame, order: list, size: Column | str, out: str = "offset", partitions: int | None = None) -> DataFrame:
@@ -67,20 +67,20 @@ def running_offset(df: DataFrame, order: list, size: Column | str, out: str = "o
     size_col = F.col(size) if isinstance(size, str) else size
     n = _partitions(df, partitions)
     ranged = checkpointed(
-        df.withColumn("_size", size_col.cast("long"))
+        df.withColumn("__ro_size", size_col.cast("long"))
         .repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
-        .withColumn("_mid", F.monotonically_increasing_id())
-    ).withColumn("_part", F.shiftright("_mid", 33))
-    within = Window.partitionBy("_part").orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
-    ranged = ranged.withColumn("_local", F.sum("_size").over(within) - F.col("_size"))
-    totals = ranged.groupBy("_part").agg(F.sum("_size").alias("_total"))
+        .withColumn("__ro_mid", F.monotonically_increasing_id())
+    ).withColumn("__ro_part", F.shiftright("__ro_mid", 33))
+    within = Window.partitionBy("__ro_part").orderBy("__ro_mid").rowsBetween(Window.unboundedPreceding, 0)
+    ranged = ranged.withColumn("__ro_local", F.sum("__ro_size").over(within) - F.col("__ro_size"))
+    totals = ranged.groupBy("__ro_part").agg(F.sum("__ro_size").alias("__ro_total"))
     offsets = totals.select(
-        "_part",
-        (F.sum("_total").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_total")).alias("_off"),
+        "__ro_part",
+        (F.sum("__ro_total").over(Window.orderBy("__ro_part").rowsBetween(Window.unboundedPreceding, 0)) - F.col("__ro_total")).alias("__ro_off"),
     )
     return (
-        ranged.join(F.broadcast(offsets), "_part")
-        .withColumn(out, (F.col("_off") + F.col("_local")).cast("long"))
-        .drop("_part", "_mid", "_off", "_local", "_size")
+        ranged.join(F.broadcast(offsets), "__ro_part")
+        .withColumn(out, (F.col("__ro_off") + F.col("__ro_local")).cast("long"))
+        .drop("__ro_part", "__ro_mid", "__ro_off", "__ro_local", "__ro_size")
     )
