@@ -84,3 +84,48 @@ def running_offset(df: DataFrame, order: list, size: Column | str, out: str = "o
         .withColumn(out, (F.col("__ro_off") + F.col("__ro_local")).cast("long"))
         .drop("__ro_part", "__ro_mid", "__ro_off", "__ro_local", "__ro_size")
     )
+
+
+def running_sum_within(
+    df: DataFrame, group: list[str], order: list, value: Column | str, out: str, partitions: int | None = None
+) -> DataFrame:
+    """Add ``out``: the running sum of ``value`` within ``group`` in ``order``,
+    through the current row.
+
+    A segmented scan: rows are range-partitioned on ``group + order``; each
+    task sums its own slice of a group, and the slices of one group that lie
+    in earlier partitions add a carry taken from a table with one row per
+    (partition, group) slice.  No task holds more than its range partition,
+    however large the group, and sums never mix groups.
+    """
+    value_col = F.col(value) if isinstance(value, str) else value
+    n = _partitions(df, partitions)
+    full = [*group, *order]
+    ranged = checkpointed(
+        df.withColumn("__rs_v", value_col.cast("double"))
+        .repartitionByRange(n, *full)
+        .sortWithinPartitions(*full)
+        .withColumn("__rs_mid", F.monotonically_increasing_id())
+    ).withColumn("__rs_part", F.shiftright("__rs_mid", 33))
+    slice_key = ["__rs_part", *group]
+    local = Window.partitionBy(*slice_key).orderBy("__rs_mid").rowsBetween(Window.unboundedPreceding, 0)
+    ranged = ranged.withColumn("__rs_local", F.sum("__rs_v").over(local))
+    totals = ranged.groupBy(*slice_key).agg(F.sum("__rs_v").alias("__rs_total"))
+    earlier = Window.partitionBy(*group).orderBy("__rs_part").rowsBetween(Window.unboundedPreceding, -1)
+    carries = totals.select(*slice_key, F.coalesce(F.sum("__rs_total").over(earlier), F.lit(0.0)).alias("__rs_carry"))
+    return (
+        ranged.join(carries, slice_key)
+        .withColumn(out, F.col("__rs_carry") + F.col("__rs_local"))
+        .drop("__rs_v", "__rs_mid", "__rs_part", "__rs_local", "__rs_carry")
+    )
+
+
+def previous_value(df: DataFrame, group: list[str], order: list, value: str, out: str, index: str | None = None) -> DataFrame:
+    """Add ``out``: ``value`` of the previous row within ``group`` in ``order``
+    (null for the first row), through a distributed index and an equality
+    join on ``(group, index - 1)`` instead of a window over the whole group.
+    ``index`` keeps the 0-based position within the group under that name."""
+    indexed = index_within(df, group, order, out="__pv_idx")
+    prev = indexed.select(*group, (F.col("__pv_idx") + F.lit(1)).alias("__pv_idx"), F.col(value).alias(out))
+    joined = indexed.join(prev, [*group, "__pv_idx"], "left")
+    return joined.withColumnRenamed("__pv_idx", index) if index else joined.drop("__pv_idx")
