@@ -29,14 +29,23 @@ _COMMON = {
 _EMPTY_MARK = "\u0000"
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bool = False, quote_all: bool = False) -> None:
+def write_csv(
+    df: DataFrame,
+    path: str,
+    mode: str = "overwrite",
+    single_file: bool = False,
+    quote_all: bool = False,
+    partition_by: list[str] | None = None,
+) -> None:
     """Write ``df`` as CSV files with a header row.
 
-    ``single_file`` coalesces to one part file, for small reports only.
+    ``single_file`` coalesces to one part file, for small reports only;
+    ``partition_by`` writes one folder per value of those columns.
     """
     out = df.coalesce(1) if single_file else df
+    writer = out.write.partitionBy(*partition_by) if partition_by else out.write
     (
-        out.write.mode(mode)
+        writer.mode(mode)
         .options(**_COMMON)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
