@@ -42,31 +42,15 @@ def duration_flags(events: DataFrame) -> DataFrame:
 
 
 def pitch_class_histogram(events: DataFrame) -> DataFrame:
-    """Per score: ``h``, 12 duration-weighted pitch-class sums (null lengths
-    count 0; rests are left out)."""
+    """Per score: ``h0 .. h11``, duration-weighted pitch-class sums (null
+    lengths count 0; rests are left out)."""
     weight = F.coalesce(F.col("quarter_length"), F.lit(0.0))
     pc = F.pmod(F.col("pitch"), F.lit(12))
     sums = [
-        F.sum(F.when(F.col("pitch").isNotNull() & (pc == F.lit(c)), weight).otherwise(F.lit(0.0))).alias(f"_h{c}")
+        F.sum(F.when(F.col("pitch").isNotNull() & (pc == F.lit(c)), weight).otherwise(F.lit(0.0))).alias(f"h{c}")
         for c in range(12)
     ]
-    return events.groupBy("seq_id").agg(*sums).select("seq_id", F.array(*[F.col(f"_h{c}") for c in range(12)]).alias("h"))
-
-
-def _sum(arr: Column) -> Column:
-    return F.aggregate(arr, F.lit(0.0), lambda a, x: a + x)
-
-
-def _pearson(xs: Column, ys: list[float]) -> Column:
-    n = float(len(ys))
-    my = sum(ys) / n
-    dy = [y - my for y in ys]
-    vy = sum(d * d for d in dy)
-    mx = _sum(xs) / F.lit(n)
-    dys = F.array(*[F.lit(d) for d in dy])
-    cov = _sum(F.zip_with(xs, dys, lambda x, d: (x - mx) * d))
-    vx = _sum(F.transform(xs, lambda x: (x - mx) * (x - mx)))
-    return F.try_divide(cov, F.sqrt(vx * F.lit(vy)))
+    return events.groupBy("seq_id").agg(*sums)
 
 
 def profile_weights(profiles: DataFrame) -> dict[str, list[float]]:
@@ -83,28 +67,58 @@ def estimate_keys(events: DataFrame, weights: dict[str, list[float]]) -> DataFra
     """Per score: ``tonic, mode, score``: the key whose profile correlates best
     with the pitch-class histogram rotated to that tonic (scores rounded to 6
     decimals; ties to major, then the lower tonic).  A constant histogram
-    gives nulls."""
+    gives nulls.
+
+    The Pearson correlation is written in closed form: the profile's
+    deviations from its mean sum to zero, so the covariance is a 12-term dot
+    product with the rotated histogram, and the histogram's variance does not
+    depend on the rotation.  The 24 candidate keys become 24 rows per score
+    and are reduced again by ``seq_id``, which is already how the histogram
+    is partitioned, so no further shuffle is needed.
+    """
     hist = pitch_class_histogram(events)
-    candidates = []
+    h = F.array(*[F.col(f"h{c}") for c in range(12)])
+    mean = F.aggregate(F.col("h"), F.lit(0.0), lambda a, x: a + x) / F.lit(12.0)
+    with_stats = hist.select("seq_id", h.alias("h")).withColumn("_mean", mean)
+    with_stats = with_stats.withColumn(
+        "_vx", F.aggregate("h", F.lit(0.0), lambda a, x: a + (x - F.col("_mean")) * (x - F.col("_mean")))
+    )
+    keys = []
     for mode, ys in weights.items():
+        my = sum(ys) / 12.0
+        dy = [y - my for y in ys]
+        vy = sum(d * d for d in dy)
         for t in range(12):
-            rotated = F.array(*[F.element_at(F.col("h"), ((t + p) % 12) + 1) for p in range(12)])
-            candidates.append(
+            keys.append(
                 F.struct(
-                    F.round(_pearson(rotated, ys), 6).alias("score"),
-                    F.lit(1 if mode == "major" else 0).alias("major_first"),
-                    F.lit(-t).alias("lower_tonic_first"),
                     F.lit(t).alias("tonic"),
                     F.lit(mode).alias("mode"),
+                    F.lit(vy).alias("vy"),
+                    F.array(*[F.lit(d) for d in dy]).alias("dy"),
                 )
             )
-    best = F.array_max(F.array(*candidates))
+    cand = with_stats.select("seq_id", "h", "_vx", F.explode(F.array(*keys)).alias("k"))
+    rotated = F.transform(F.sequence(F.lit(0), F.lit(11)), lambda p: F.element_at("h", F.pmod(p + F.col("k.tonic"), F.lit(12)) + F.lit(1)))
+    cov = F.aggregate(F.zip_with(rotated, F.col("k.dy"), lambda x, d: x * d), F.lit(0.0), lambda a, v: a + v)
+    score = F.round(F.try_divide(cov, F.sqrt(F.col("_vx") * F.col("k.vy"))), 6)
+    ranked = cand.select(
+        "seq_id",
+        "h",
+        F.struct(
+            score.alias("score"),
+            (F.col("k.mode") == F.lit("major")).alias("major_first"),
+            (-F.col("k.tonic")).alias("lower_tonic_first"),
+            F.col("k.tonic").alias("tonic"),
+            F.col("k.mode").alias("mode"),
+        ).alias("c"),
+    )
+    best = ranked.groupBy("seq_id").agg(F.max("c").alias("best"), F.first("h").alias("h"))
     flat = F.array_max("h") == F.array_min("h")
-    return hist.select(
+    return best.select(
         "seq_id",
-        F.when(~flat, best["tonic"]).cast("int").alias("tonic"),
-        F.when(~flat, best["mode"]).alias("mode"),
-        F.when(~flat, best["score"]).cast("double").alias("score"),
+        F.when(~flat, F.col("best.tonic")).cast("int").alias("tonic"),
+        F.when(~flat, F.col("best.mode")).alias("mode"),
+        F.when(~flat, F.col("best.score")).cast("double").alias("score"),
     )
 
 
