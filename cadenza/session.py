@@ -78,3 +78,16 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)
+
+
+def spread(df, *keys):
+    """Repartition work-heavy rows over every core of the cluster.
+
+    For rows whose processing costs far more than their bytes suggest
+    (tensors that grow when rendered, model training tables), partitions
+    sized from the input would leave most cores idle.  An explicit partition
+    count, twice the default parallelism, is kept as it is by adaptive
+    execution.
+    """
+    n = max(2 * df.sparkSession.sparkContext.defaultParallelism, 2)
+    return df.repartition(n, *keys) if keys else df.repartition(n)
