@@ -205,8 +205,8 @@ sz AS (SELECT week_start,
     count(DISTINCT token) FILTER (WHERE col = 'lesson_material') AS nm
   FROM tok GROUP BY week_start)
 SELECT f.week_start, f.student_id,
-  list_transform((f.keyword_comments_vect || list_transform(range(8), lambda x: 0::BIGINT))[1:8], lambda x: x / sz.nk) AS keyword_fixed,
-  list_transform((f.lesson_material_vect || list_transform(range(8), lambda x: 0::BIGINT))[1:8], lambda x: x / sz.nm) AS material_fixed
+  list_transform((f.keyword_comments_vect || list_transform(range(8), lambda x: 0::BIGINT))[1:8], lambda x: CASE WHEN x = 0 THEN 0.0 ELSE x / sz.nk END) AS keyword_fixed,
+  list_transform((f.lesson_material_vect || list_transform(range(8), lambda x: 0::BIGINT))[1:8], lambda x: CASE WHEN x = 0 THEN 0.0 ELSE x / sz.nm END) AS material_fixed
 FROM f JOIN sz USING (week_start)
 """
 
