@@ -204,3 +204,20 @@ def test_fixed_width_pads_and_scales(spark):
     df = spark.createDataFrame([([4, 2], 8), (list(range(1, 11)), 10)], "ids array<bigint>, n long")
     got = [r.f for r in df.select(E.fixed_width(F.col("ids"), 8, F.col("n")).alias("f")).collect()]
     assert got[0] == [0.5, 0.25, 0, 0, 0, 0, 0, 0] and got[1] == [k / 10 for k in range(1, 9)]
+
+
+def test_file_listing_by_suffix_and_depth(spark, scratch):
+    import os
+
+    from cadenza.sources.files import list_files
+
+    # tiny stand-in files, made up for this test
+    for rel in ("a/x.krn", "a/b/y.krn", "z.krn", "a/w.KRN", "a/v.mid"):
+        full = os.path.join(scratch, rel)
+        os.makedirs(os.path.dirname(full), exist_ok=True)
+        with open(full, "w") as fh:
+            fh.write("*\n")
+    deep = {r.file_name: r.depth for r in list_files(spark, scratch, ".krn").collect()}
+    assert deep == {"x.krn": 1, "y.krn": 2, "z.krn": 0}
+    flat = {r.file_name for r in list_files(spark, scratch, ".krn", recursive=False).collect()}
+    assert flat == {"z.krn"}
