@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions.text import NO_ENTRY, tokenize
+from cadenza.operators.indexing import index_within
 
 # Replaces a scaled status of exactly 0.0, so that it differs from "absent".
 ZERO_STATUS_REPLACEMENT = 0.1
@@ -102,11 +103,12 @@ def explode_tokens(df: DataFrame, columns: list[str], keep: list[str]) -> DataFr
 
 def fit_vocab(tokens: DataFrame, group: list[str]) -> DataFrame:
     """Per group and column, the distinct tokens as ``term`` numbered from 1 in
-    codepoint order as ``term_id``.  Distinct runs before the window, so
-    repeated tokens collapse map-side."""
+    codepoint order as ``term_id``.  Distinct runs first, so repeated tokens
+    collapse map-side; numbering is a distributed index, so a large
+    vocabulary is not numbered inside one task."""
     distinct = tokens.select(*group, "column", F.col("token").alias("term")).distinct()
-    w = Window.partitionBy(*group, "column").orderBy("term")
-    return distinct.withColumn("term_id", F.row_number().over(w).cast("long"))
+    numbered = index_within(distinct, [*group, "column"], ["term"], out="_i")
+    return numbered.withColumn("term_id", (F.col("_i") + F.lit(1)).cast("long")).drop("_i")
 
 
 def apply_vocab(
