@@ -135,11 +135,6 @@ def validate_lessons(raw: DataFrame) -> DataFrame:
     )
 
 
-def rejected_lessons(raw: DataFrame) -> DataFrame:
-    """Raw rows that break a table rule, with the reason (duplicates excluded)."""
-    return raw.withColumn("reason", rule_violation()).where(F.col("reason").isNotNull())
-
-
 def first_valid_lessons(raw: DataFrame) -> DataFrame:
     """The rows a keyed append stores: the first valid row per key in
     ``(entered_at, entry_id)`` order, all 13 columns unchanged."""

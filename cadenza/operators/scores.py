@@ -9,8 +9,6 @@ offset over ``(seq_id, pos)`` instead of a window per score.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -231,7 +229,3 @@ def catalog_paths(catalog: DataFrame, root: str, suffix: str, recursive: bool) -
     file_name = F.regexp_extract(F.col("path"), r"([^/]*)$", 1)
     depth = F.size(F.split(rest, "/")) - F.lit(1)
     return catalog.where(keep).select("seq_id", "path", folder.alias("folder"), file_name.alias("file_name"), depth.cast("int").alias("depth"))
-
-
-def any_true(cols: list[Column]) -> Column:
-    return reduce(lambda a, b: a | b, cols)

@@ -156,15 +156,9 @@ def append_service_lines(raw: DataFrame, base: str) -> None:
     append_new(fresh, path, ["service_id"], STORED_LINE, ["week_start"])
 
 
-def _stored(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
-    base = run_dir(spark, job)
-    append_service_lines(read_table(spark, data_dir, "service_lines"), base)
-    return read_store(spark, f"{base}/lines", STORED_LINE)
-
-
 def service_line_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append all service lines as one batch; return the stored lines."""
-    return _stored(spark, data_dir, "service_line_append").select(*I.STORED_COLUMNS)
+    return _stored_at(spark, data_dir, run_dir(spark, "service_line_append")).select(*I.STORED_COLUMNS)
 
 
 def period_routing(spark: SparkSession, data_dir: str) -> DataFrame:
