@@ -409,3 +409,79 @@ def append_journal(entries: DataFrame, path: str) -> None:
     one_per_id = L.first_per_key(stamped, ["entry_id"], ["entry_date"], JOURNAL.fieldNames())
     append_new(one_per_id, path, ["entry_id"], JOURNAL, ["week_start"])
 
+
+
+# ---------------------------------------------------------------- state drift
+
+LESSON_STATE_DRIFT_SQL = f"""
+WITH c AS ({CLEAN_LESSONS_SQL}),
+ref AS (SELECT min(week_start) AS w FROM c),
+lv AS (
+  SELECT week_start, 'instrument' AS col, coalesce(instrument, 'no entry added') AS v FROM c
+  UNION SELECT week_start, 'lesson_location', coalesce(lesson_location, 'no entry added') FROM c
+  UNION SELECT week_start, 'contact', coalesce(contact, 'no entry added') FROM c
+  UNION SELECT week_start, 'lesson_day', coalesce(lesson_day, 'no entry added') FROM c),
+tk AS (
+  SELECT DISTINCT week_start, col, token AS v FROM (
+    {_tokens_sql("keyword_comments")} UNION ALL {_tokens_sql("lesson_material")})),
+vals AS (SELECT week_start, col, 'category' AS kind, v FROM lv UNION ALL SELECT week_start, col, 'text', v FROM tk),
+seen AS (SELECT col, v FROM vals WHERE week_start = (SELECT w FROM ref)),
+counted AS (
+  SELECT vals.week_start, vals.col, vals.kind, count(*) AS n_values,
+    count(*) FILTER (WHERE seen.v IS NULL) AS n_unseen
+  FROM vals LEFT JOIN seen ON seen.col = vals.col AND seen.v = vals.v
+  GROUP BY ALL),
+mx AS (
+  SELECT week_start, 'time_of_lesson' AS col, max(time_of_lesson) AS m FROM c GROUP BY week_start
+  UNION ALL SELECT week_start, 'age', max(age) FROM c GROUP BY week_start
+  UNION ALL SELECT week_start, 'status', max(status) FROM c GROUP BY week_start),
+nums AS (
+  SELECT mx.week_start, mx.col, 'number' AS kind, NULL::BIGINT AS n_values, NULL::BIGINT AS n_unseen,
+    mx.m AS week_max, r.m AS reference_max
+  FROM mx JOIN mx r ON r.col = mx.col AND r.week_start = (SELECT w FROM ref))
+SELECT week_start, col AS column_name, kind, n_values, n_unseen, NULL::DOUBLE AS week_max, NULL::DOUBLE AS reference_max
+FROM counted
+UNION ALL SELECT week_start, col, kind, n_values, n_unseen, week_max, reference_max FROM nums
+"""
+
+
+def lesson_state_drift(spark: SparkSession, data_dir: str, reference_week=None) -> DataFrame:
+    """How far each week's fitted state is from the reference week's (default:
+    the earliest clean week): per category and text column the number of
+    levels or distinct tokens and how many of them the reference week never
+    saw (they encode as all-zero vectors and id 0 under saved state); per
+    numeric column the week's maximum beside the reference maximum.
+
+    One fit per week; unseen values come from a left anti join against the
+    reference week's values, so nothing is gathered on the driver.
+    """
+    clean = clean_rows(_raw(spark, data_dir))
+    ref = F.lit(reference_week) if reference_week is not None else clean.agg(F.min("week_start")).first()[0]
+    maxima, levels, vocab = LF.fit_state(clean)
+    values = levels.select("week_start", "column", F.lit("category").alias("kind"), F.col("level").alias("value")).unionByName(
+        vocab.select("week_start", "column", F.lit("text").alias("kind"), F.col("term").alias("value"))
+    )
+    seen = values.where(F.col("week_start") == F.lit(ref)).select("column", "value")
+    unseen = values.join(seen, ["column", "value"], "left_anti").groupBy("week_start", "column").agg(F.count(F.lit(1)).alias("n_unseen"))
+    counted = values.groupBy("week_start", "column", "kind").agg(F.count(F.lit(1)).alias("n_values"))
+    texts = counted.join(unseen, ["week_start", "column"], "left").select(
+        "week_start",
+        F.col("column").alias("column_name"),
+        "kind",
+        F.col("n_values").cast("long"),
+        F.coalesce("n_unseen", F.lit(0)).cast("long").alias("n_unseen"),
+        F.lit(None).cast("double").alias("week_max"),
+        F.lit(None).cast("double").alias("reference_max"),
+    )
+    long_max = S.stack_measures(maxima.select("week_start", *[F.col(f"max_{c}").alias(c) for c in LF.NUMERIC]), LF.NUMERIC, ["week_start"])
+    ref_max = long_max.where(F.col("week_start") == F.lit(ref)).select("measure", F.col("value").alias("reference_max"))
+    numbers = long_max.join(ref_max, "measure").select(
+        "week_start",
+        F.col("measure").alias("column_name"),
+        F.lit("number").alias("kind"),
+        F.lit(None).cast("long").alias("n_values"),
+        F.lit(None).cast("long").alias("n_unseen"),
+        F.col("value").alias("week_max"),
+        "reference_max",
+    )
+    return texts.unionByName(numbers)
