@@ -45,3 +45,17 @@ def test_clean_store_read_is_partition_filtered(spark, small_dir, scratch):
     week = raw.agg(F.min("week_start")).first()[0]
     df = LS.stored_lessons(spark, scratch, where=F.col("week_start") == F.lit(week))
     assert "PartitionFilters" in _plan(df) and df.select("week_start").distinct().count() == 1
+
+
+def test_period_read_touches_one_partition(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from cadenza.plans import invoices
+
+    routed = invoices.period_routing(spark, small_dir)
+    week = routed.agg(F.min("week_start")).first()[0]
+    path = routed.inputFiles()[0].split("/month_start=")[0]
+    one = invoices.read_period(spark, path, week)
+    assert "PartitionFilters" in _plan(one)
+    assert {r.week_start for r in one.select("week_start").distinct().collect()} == {week}
+    assert one.count() == routed.where(F.col("week_start") == F.lit(week)).count()
