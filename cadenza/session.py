@@ -60,7 +60,9 @@ def ship_package(spark: SparkSession) -> None:
 
     Operators that run Python on executors (pandas functions) call this once
     per application: the package is zipped on the driver and registered
-    with ``addPyFile``, which hands it to every executor.
+    with ``addPyFile``.  Spark's file server hands the archive to every
+    executor, so executors never read the driver's folder; no data is kept
+    there.
     """
     import os
     import zipfile
