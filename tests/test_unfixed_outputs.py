@@ -36,3 +36,21 @@ def test_event_batches_are_full(spark, small_dir):
     sizes = [r["count"] for r in windows.where(F.col("batch_id").isNotNull()).groupBy("batch_id").count().collect()]
     assert sizes and set(sizes) == {64}
     assert windows.where(F.col("batch_id").isNull()).count() < 64
+
+
+def test_augmented_copies_are_reproducible_and_in_range(spark, small_dir):
+    from cadenza.operators import tensors as TN
+    from cadenza.plans import images
+    from cadenza.sources.tables import read_table
+
+    a = {r.image_id: r for r in images.image_augment(spark, small_dir, size=32).collect()}
+    b = {r.image_id: r.pixels for r in images.image_augment(spark, small_dir, size=32).collect()}
+    assert a and all(a[k].pixels == b[k] for k in a)
+    assert all(r.height == 32 and r.width == 32 and r.channels == 3 and len(r.pixels) == 32 * 32 * 3 for r in a.values())
+    source = read_table(spark, small_dir, "images").where(TN.decode_problem().isNull())
+    bounds = {r.image_id: (r.lo, r.hi) for r in source.select("image_id", F.array_min("pixels").alias("lo"), F.array_max("pixels").alias("hi")).collect()}
+    for image_id, row in a.items():
+        lo, hi = bounds[image_id]
+        assert lo <= min(row.pixels) and max(row.pixels) <= hi
+    labels = {r.image_id: r.split for r in images.labelled_folder_scan(spark, small_dir).collect()}
+    assert {labels[k] for k in a} == {"train"}
