@@ -54,3 +54,33 @@ def test_augmented_copies_are_reproducible_and_in_range(spark, small_dir):
         assert lo <= min(row.pixels) and max(row.pixels) <= hi
     labels = {r.image_id: r.split for r in images.labelled_folder_scan(spark, small_dir).collect()}
     assert {labels[k] for k in a} == {"train"}
+
+
+def test_samples_per_class_are_stable_and_distinct(spark, small_dir):
+    from cadenza.operators import tensors as TN
+    from cadenza.plans import images
+    from cadenza.sources.tables import read_table
+
+    picked = images.sample_per_class(spark, small_dir, n=2).collect()
+    labels = {r.image_id: r.class_name for r in images.labelled_folder_scan(spark, small_dir).collect()}
+    assert len({r.image_id for r in picked}) == len(picked)
+    assert all(labels[r.image_id] == r.class_name for r in picked)
+    files = TN.labelled_files(read_table(spark, small_dir, "images").repartition(5))
+    again = TN.sample_per_group(files, "class_name", "image_id", 2, images.SEED).collect()
+    assert {r.image_id for r in again} == {r.image_id for r in picked}
+
+
+def test_generated_notes_follow_the_rules(spark, small_dir):
+    from cadenza.plans import models
+
+    rows = models.improvise_sequences(spark, small_dir, steps=16).collect()
+    by_seq: dict = {}
+    for r in rows:
+        by_seq.setdefault(r.seq_id, []).append(r)
+    assert by_seq
+    for seq_rows in by_seq.values():
+        seq_rows.sort(key=lambda r: r.k)
+        assert [r.k for r in seq_rows] == list(range(1, 17))
+        assert all(r.step >= 0 and r.duration >= 0 and 0 <= r.pitch <= 127 for r in seq_rows)
+        starts = [r.start for r in seq_rows]
+        assert starts == sorted(starts)
