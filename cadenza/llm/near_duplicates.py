@@ -259,7 +259,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     # Lists whose members are not all connected yet: compare those from different components.
     members = (
-        lists.where(F.size("members") > 2).select(F.monotonically_increasing_id().alias("list"), F.explode("members").alias("set_key"))
+        lists.where(F.size("members") > 2).select(F.xxhash64("members").alias("list"), F.explode("members").alias("set_key"))
         .join(nodes, "set_key").join(known, "id", "left").withColumn("component", F.coalesce("component", "id")).drop("set_key")
     )
     open_lists = members.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("list")
