@@ -11,8 +11,8 @@ either, and two elements if one more is looked at.  The join treats sets by thei
 The size at which lists become cheaper than pairs is computed from the sizes at hand.
 
 Lists of near copies would yield all pairs of a group many times over.  So each list first links its members
-to one of them.  Once these links have formed components, only members of different components are compared;
-all others are known to be connected.
+to one of them.  Once these links have formed components, members still apart are linked to the most similar member of
+another component, and only what is apart after that is compared in full; all others are known to be connected.
 """
 
 from __future__ import annotations
@@ -38,6 +38,8 @@ BLOCK_POSTINGS = 2_000_000
 #: Frequent shingles that are broadcast to order the others before them, at most, and how often a pile of documents must hold one.
 MOST_FREQUENT = 1_000_000
 OFTEN = 4
+#: Document ids that are broadcast, at most, to read only the texts of candidates.
+MOST_BROADCAST = 4_000_000
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE) -> list[np.ndarray]:
@@ -62,11 +64,11 @@ def set_key(shingles: np.ndarray) -> int:
 
 
 def parity_bits(shingles: np.ndarray) -> bytes:
-    """A bitmap with about one bit per element, each flipped by the elements that fall on it.
+    """A bitmap with two to four bits per element, each flipped by the elements that fall on it.
 
     Elements on which two sets differ flip a bit each, so bitmaps never differ in more bits than sets in elements.
     """
-    width = max(64, 1 << max(1, len(shingles)).bit_length() - 1)
+    width = max(64, 2 << len(shingles).bit_length())
     return np.packbits(np.bincount((shingles & np.uint64(width - 1)).astype(np.int64), minlength=width) % 2 == 1).tobytes()
 
 
@@ -201,25 +203,53 @@ def _overlap_enough(batches):
 
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs of document ids whose texts link."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.join(needed, "doc_id", "left_semi")
+    needed = checkpointed(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    small = needed.count() <= MOST_BROADCAST  # then only the texts in question are shuffled
+    texts = docs.join(F.broadcast(needed) if small else needed, "doc_id", "left_semi")
     with_a = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
     with_b = with_a.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-    return with_b.select("a", "b", "text_a", "text_b").mapInArrow(_overlap_enough, "a long, b long")
-
-
-def _compare_across(table: pa.Table) -> pa.Table:
-    """Pairs of a list's members from different components that may link."""
-    rows = sorted(zip(*(table.column(c).to_pylist() for c in ("n", "id", "bits", "component"))))
-    found = []
-    for i, (n, one, bits, component) in enumerate(rows):
-        for m, other, more, another in rows[i + 1 :]:
-            if SHARE * m > 100 * n:
-                break
-            if component != another and may_link(n, bits, m, more):
-                found.append((min(one, other), max(one, other)))
-    columns = zip(*found) if found else ([], [])
-    return pa.table([pa.array(c, pa.int64()) for c in columns], ["a", "b"])
+    return checkpointed(with_b.select("a", "b", "text_a", "text_b").mapInArrow(_overlap_enough, "a long, b long"))
+
+
+def _bit_table(rows: list[bytes], width: int) -> np.ndarray:
+    """Bitmaps as rows of zeros and ones, folded to ``width``."""
+    table = np.stack([np.unpackbits(np.frombuffer(bits, np.uint8)).reshape(-1, width).sum(0) % 2 for bits in rows])
+    return table.astype(np.float32)
+
+
+def _compare_across(nearest: bool):
+    """Pairs of a list's members from different components that may link: all, or each member's most similar one."""
+    def compare(table: pa.Table) -> pa.Table:
+        ids, sizes, component = (table.column(c).to_numpy() for c in ("id", "n", "component"))
+        bits = table.column("bits").to_pylist()
+        widths, found = np.array([8 * len(b) for b in bits]), []
+        for width in np.unique(widths):
+            close = np.flatnonzero((widths == width) | (widths == 2 * width))
+            folded = _bit_table([bits[i] for i in close], int(width))
+            ones = folded.sum(1)
+            for at in np.flatnonzero(widths[close] == width):
+                one, differing = close[at], ones[at] + ones - 2 * (folded @ folded[at])
+                total, low = sizes[one] + sizes[close], np.minimum(sizes[one], sizes[close])
+                fits = ((100 + SHARE) * differing <= (100 - SHARE) * total) & (100 * low >= SHARE * (total - low)) & (component[close] != component[one])
+                if nearest and fits.any():
+                    fits = np.arange(len(close)) == np.where(fits, differing, np.inf).argmin()
+                found.append(np.column_stack([np.full(fits.sum(), ids[one]), ids[close[fits]]]))
+        pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
+        return pa.table([pa.array(pairs[:, 0], pa.int64()), pa.array(pairs[:, 1], pa.int64())], ["a", "b"])
+
+    return compare
+
+
+def _pairs_across(lists: DataFrame, nodes: DataFrame, known: DataFrame, nearest: bool) -> DataFrame:
+    """What is left to compare in lists whose members are not all connected yet."""
+    labels = nodes.join(known, "id", "left").select("set_key", "id", "n", "bits", F.coalesce("component", "id").alias("component"))
+    members = (
+        lists.where(F.size("members") > 2).select(F.xxhash64("members").alias("list"), F.explode("members").alias("set_key"))
+        .join(labels.select("set_key", "component"), "set_key")
+    )
+    open_lists = members.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("list")
+    apart = members.join(open_lists, "list").drop("component").join(labels, "set_key")
+    return apart.groupBy("list").applyInArrow(_compare_across(nearest), "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -253,20 +283,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     lists = checkpointed(packed.groupBy("block").applyInArrow(_lists, "members array<long>").distinct())
     side = lambda name: nodes.select(F.col("set_key").alias(f"key_{name}"), F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("bits").alias(f"bits_{name}"))
     stars = lists.select(F.get("members", F.lit(0)).alias("key_a"), F.explode(F.slice("members", 2, F.size("members"))).alias("key_b")).distinct()
-    pairs = checkpointed(stars.join(side("a"), "key_a").join(side("b"), "key_b").select("a", "n_a", "bits_a", "b", "n_b", "bits_b").mapInArrow(_plausible, "a long, b long"))
-    links = checkpointed(_verified(pairs, docs))
+    pairs = stars.join(side("a"), "key_a").join(side("b"), "key_b").select("a", "n_a", "bits_a", "b", "n_b", "bits_b").mapInArrow(_plausible, "a long, b long")
+    tested = checkpointed(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    links = _verified(tested, docs)
     known = connected_components(links)
-
-    # Lists whose members are not all connected yet: compare those from different components.
-    members = (
-        lists.where(F.size("members") > 2).select(F.xxhash64("members").alias("list"), F.explode("members").alias("set_key"))
-        .join(nodes, "set_key").join(known, "id", "left").withColumn("component", F.coalesce("component", "id")).drop("set_key")
-    )
-    open_lists = members.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("list")
-    across = members.join(open_lists, "list").groupBy("list").applyInArrow(_compare_across, "a long, b long").distinct()
-    more = checkpointed(across.join(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
-    if not more.isEmpty():
-        known = connected_components(links.union(_verified(more, docs)))
+    for nearest in (True, False):
+        more = checkpointed(_pairs_across(lists, nodes, known, nearest).join(tested, ["a", "b"], "left_anti"))
+        if not more.isEmpty():
+            tested, links = tested.union(more), links.union(_verified(more, docs))
+            known = connected_components(links)
 
     of_set = nodes.join(known, "id", "left").select("set_key", F.coalesce("component", "id").alias("component_id"))
     return sets.join(of_set, "set_key", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
