@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from cadenza.llm.words import text_bytes, text_slices
 from cadenza.session import ship_package
@@ -272,7 +273,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         for batch in text_slices(batches):
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shared.value.probabilities(batch.column("text")))], [*batch.schema.names, "toxicity"])
 
-    return kept.mapInArrow(score, kept.schema.add("toxicity", "double"))
+    return kept.mapInArrow(score, StructType([*kept.schema.fields, StructField("toxicity", DoubleType())]))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
