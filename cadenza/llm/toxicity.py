@@ -248,14 +248,27 @@ def train_on(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit the model on a sample of labelled documents that are not held out.
 
     The sample has at most ``SAMPLE_PER_CLASS`` documents of either class, chosen by a hash of the
-    id, with texts of at most ``LONGEST_SAMPLE`` bytes.  Null labels and texts are not learnt from.
+    id, with texts of at most ``LONGEST_SAMPLE`` bytes, and one task fits the model.  Null labels and texts are not learnt from.
     """
     known = docs.select("doc_id", "text").where(~is_held_out() & F.octet_length("text").between(1, LONGEST_SAMPLE))
     marked = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)").where(~is_held_out())
     picked = [marked.where(F.col("toxic") == side).orderBy(F.xxhash64("doc_id")).limit(2 * SAMPLE_PER_CLASS) for side in (0, 1)]
     rows = known.join(F.broadcast(picked[0].union(picked[1])), "doc_id")
-    sample = [rows.where(F.col("toxic") == side).orderBy(F.xxhash64("doc_id", "text")).limit(SAMPLE_PER_CLASS).collect() for side in (0, 1)]
-    return fit_model([r.text for side in sample for r in side], [bool(r.toxic) for side in sample for r in side])
+    sample = [rows.where(F.col("toxic") == side).orderBy(F.xxhash64("doc_id", "text")).limit(SAMPLE_PER_CLASS) for side in (0, 1)]
+
+    def fit(batches):
+        texts, toxic = [], []
+        for batch in batches:
+            texts += batch.column("text").to_pylist()
+            toxic += batch.column("toxic").to_pylist()
+        model = fit_model(texts, [bool(t) for t in toxic])
+        yield pa.RecordBatch.from_pylist([{"weights": model.weights.tobytes(), "slope": model.slope, "offset": model.offset, "least": model.least}])
+
+    ship_package(docs.sparkSession)
+    fitted = sample[0].union(sample[1]).select("text", "toxic").coalesce(1).mapInArrow(fit, "weights binary, slope double, offset double, least double").first()
+    if fitted is None:
+        return fit_model([], [])
+    return ToxicityModel(np.frombuffer(fitted.weights, np.float32), fitted.slope, fitted.offset, fitted.least)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
