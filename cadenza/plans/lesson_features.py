@@ -79,13 +79,13 @@ def write_features(clean: DataFrame, base: str) -> None:
     keyed by week), the feature table partitioned by week, and its CSV export
     with lists as ``[a, b]``.
 
-    State of a week that the tables already hold is kept as it is and not
-    written again, so a rerun neither refits nor duplicates a week.
+    State rows that the tables already hold are not written again, and those a stopped run left out are added, so a
+    rerun completes its weeks without repeating any row.
     """
     spark = clean.sparkSession
     maxima, levels, vocab = fit_state(clean)
     for name, table in (("student_ids", student_ids(clean)), ("state_maxima", maxima), ("state_levels", levels), ("state_vocab", vocab)):
-        append_new_weeks(table, f"{base}/{name}")
+        append_missing(table, f"{base}/{name}")
     weeks = clean.select("week_start").distinct()
     ids = spark.read.parquet(f"{base}/student_ids").join(weeks, WEEK, "left_semi")
     maxima = spark.read.parquet(f"{base}/state_maxima").join(weeks, WEEK, "left_semi")
@@ -95,10 +95,10 @@ def write_features(clean: DataFrame, base: str) -> None:
     export_features_csv(spark, base)
 
 
-def append_new_weeks(table: DataFrame, path: str) -> None:
-    """Append the rows of weeks that the table at ``path`` does not hold yet."""
-    existing = read_if_exists(table.sparkSession, path, table.schema).select("week_start").distinct()
-    table.join(existing, WEEK, "left_anti").select(*table.columns).write.mode("append").parquet(path)
+def append_missing(table: DataFrame, path: str) -> None:
+    """Append the rows that the table at ``path`` does not hold yet."""
+    existing = read_if_exists(table.sparkSession, path, table.schema).select(*table.columns)
+    table.subtract(existing).write.mode("append").parquet(path)
 
 
 def export_features_csv(spark: SparkSession, base: str) -> None:

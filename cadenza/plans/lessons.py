@@ -366,7 +366,8 @@ def run_weekly(spark: SparkSession, raw: DataFrame, base: str, weeks_per_batch:
     """Append, intake and feature building for every unfinished week.
 
     Weeks with a marker in ``base/finished_weeks`` are skipped, so a restart
-    neither refits nor rewrites them.  Pending weeks are processed in
+    neither refits nor rewrites them; rows that arrive late for them are still
+    stored or quarantined, but their features stay as they are.  Pending weeks are processed in
     batches of ``weeks_per_batch`` (all at once by default); every step of a
     batch replaces exactly its weeks' partitions, and the markers are written
     last, so a stop at any point leaves nothing that a rerun would duplicate.
@@ -374,6 +375,8 @@ def run_weekly(spark: SparkSession, raw: DataFrame, base: str, weeks_per_batch:
     markers_path = f"{base}/finished_weeks"
     done = read_if_exists(spark, markers_path, "week_start date, finished_at timestamp").select("week_start")
     pending = [r["week_start"] for r in raw.select("week_start").distinct().join(done, "week_start", "left_anti").orderBy("week_start").collect()]
+    if not done.isEmpty():
+        LS.append_lessons(raw.join(done.distinct(), "week_start", "left_semi").select(*raw.columns), base)
     size = weeks_per_batch or max(len(pending), 1)
     for i in range(0, len(pending), size):
         chunk = pending[i : i + size]

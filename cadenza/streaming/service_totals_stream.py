@@ -38,8 +38,8 @@ def merge_batch(batch: DataFrame, base: str) -> None:
     ``base/totals`` for the weeks it touches."""
     spark = batch.sparkSession
     batch = checkpointed(batch.select(*SERVICE_LINE_RAW.fieldNames()))
-    bad = I.classify_lines(batch).where(F.col("reason") == F.lit("bad_date"))
-    append_rejects(bad.select(*REJECT_SCHEMA.fieldNames()), f"{base}/line_rejects", ["service_id", "entered_at", "reason"])
+    judged = I.classify_lines(batch)
+    append_rejects(judged.where(F.col("reason").isNotNull()).select(*REJECT_SCHEMA.fieldNames()), f"{base}/line_rejects", ["service_id", "entered_at", "reason"])
 
     valid = I.stored_lines(batch).withColumn("week_start", I.monday_on_or_before("service_date"))
     lines_path = f"{base}/lines"
@@ -55,6 +55,10 @@ def merge_batch(batch: DataFrame, base: str) -> None:
         STORED_LINE.fieldNames(),
     )
     merged = checkpointed(merged)
+    repeats = judged.where(F.col("reason").isNull()).join(merged, ["service_id", "entered_at"], "left_anti")
+    append_rejects(
+        repeats.withColumn("reason", F.lit("duplicate_key")).select(*REJECT_SCHEMA.fieldNames()), f"{base}/line_rejects", ["service_id", "entered_at", "reason"]
+    )
     write_partitioned(merged, lines_path, ["week_start"], mode="overwrite")
 
     touched = read_store(spark, lines_path, STORED_LINE).join(weeks, "week_start", "left_semi")

@@ -1,9 +1,9 @@
-"""The eight-record worked example: raw records through intake and feature
-building, compared cell by cell.  The records are made up for this test;
-the expected table follows from the intake defaults (440, 14.6), the
-maxima 600, 60 and 5, the 0.0 -> 0.1 status rule, level ranks by count with
-codepoint ties and the last level dropped, and vocabularies numbered from 1
-in codepoint order."""
+"""Four made-up lesson records through intake and feature building, compared cell by cell.
+
+The expected values were worked out by hand: the missing time and age become 440 and 14.6, the maxima are 440, 20 and 4,
+a status of 0 becomes 0.1, levels rank by count and then by name with the last one left out, and words are
+numbered from 1 in codepoint order, those of "no entry added" included.
+"""
 
 from __future__ import annotations
 
@@ -15,53 +15,33 @@ from cadenza.plans.lesson_features import lesson_features_from_clean
 from cadenza.plans.lessons import clean_rows
 from cadenza.sources.schemas import LESSON_RAW
 
-WEEK = dt.date(2022, 3, 6)
+WEEK = dt.date(2023, 5, 7)
+ENTERED = dt.datetime(2023, 5, 8, 12, 0)
 
-RAW = [
-    ("s0", "piano", "Studio", "email", 500, "Monday", 8.0, "m20 m05", "Tired eager alert focused", 3.0),
-    ("s1", "voice", "Studio", "email", 530, "Monday", 8.0, "m13", "quiet driven keen shy gentle", 4.0),
-    ("s2", "piano", "Studio", "email", 530, "Monday", 6.0, "M20 m05", "witty bright curious focused", 3.5),
-    ("s3", "piano", "Studio", "phone", 415, "Tuesday", 60.0, "m08 m07 m14 m16 m11 m17", "patient bold happy", 4.0),
-    ("s4", "guitar", "Studio", "email", 600, "Wednesday", 16.0, "m01 m22", "engaged steady mindful lively calm quick", 3.5),
-    ("s5", "NONE", "Library", None, None, None, None, "m09 m02 m27 m18 m24", None, 1.5),
-    ("s6", "NONE", "NONE", None, None, None, None, "m06 m26 m25 m23 m10 m15 m03 m21", None, 0.0),
-    ("s7", "NONE", "Home", None, None, None, None, "m06 m26 m12 m19 m04", None, 5.0),
+RECORDS = [
+    (1, WEEK, "ada", "cello", "Hall", "text", 300, "Friday", 10.0, "b2 a1", "slow warm", 2.0, ENTERED),
+    (2, WEEK, "ben", "cello", "Home", None, None, "Friday", 20.0, "a1", "warm", 4.0, ENTERED),
+    (3, WEEK, "cho", "flute", "Hall", "text", 220, None, None, "c3 a1 b2", None, 0.0, ENTERED),
+    (4, WEEK, "dee", None, "Hall", "text", 110, "Friday", 5.0, "c3", "loud slow", 1.0, ENTERED),
 ]
 
-# (id, time, age, status, instrument, location, contact, day, keyword ids, material ids)
-EXPECTED = [
-    (0, 500 / 600, 8 / 60, 0.6, 1, 0, 0, 0, [23, 8, 2, 11], [20, 5]),
-    (1, 530 / 600, 8 / 60, 0.8, 3, 0, 0, 0, [20, 7, 14, 21, 12], [13]),
-    (2, 530 / 600, 6 / 60, 0.7, 1, 0, 0, 0, [24, 4, 6, 11], [20, 5]),
-    (3, 415 / 600, 60 / 60, 0.8, 1, 0, 2, 2, [18, 3, 13], [8, 7, 14, 16, 11, 17]),
-    (4, 600 / 600, 16 / 60, 0.7, 2, 0, 0, 3, [9, 22, 16, 15, 5, 19], [1, 22]),
-    (5, 440 / 600, 14.6 / 60, 0.3, 0, 2, 1, 1, [17, 10, 1], [9, 2, 27, 18, 24]),
-    (6, 440 / 600, 14.6 / 60, 0.1, 0, 3, 1, 1, [17, 10, 1], [6, 26, 25, 23, 10, 15, 3, 21]),
-    (7, 440 / 600, 14.6 / 60, 1.0, 0, 1, 1, 1, [17, 10, 1], [6, 26, 12, 19, 4]),
-]
-SIZES = {"instrument": 3, "lesson_location": 3, "contact": 2, "lesson_day": 3}
 
+def test_features_of_four_records(spark):
+    raw = spark.createDataFrame(RECORDS, LESSON_RAW)
+    ada, ben, cho, dee = lesson_features_from_clean(clean_rows(raw)).orderBy("student_id").collect()
 
-def _ohv(size: int, rank: int) -> str:
-    return f"({size},[{rank}],[1.0])" if rank < size else f"({size},[],[])"
+    scaled = lambda r: [r.normalized_time_of_lesson, r.normalized_age, r.normalized_status]
+    assert scaled(ada) == pytest.approx([300 / 440, 0.5, 0.5])
+    assert scaled(ben) == pytest.approx([1.0, 1.0, 1.0])
+    assert scaled(cho) == pytest.approx([0.5, 0.73, 0.1])
+    assert scaled(dee) == pytest.approx([0.25, 0.25, 0.25])
 
+    first, last = "(1,[0],[1.0])", "(1,[],[])"
+    levels = lambda r: [r.instrument_ohv, r.lesson_location_ohv, r.contact_ohv, r.lesson_day_ohv]
+    assert levels(ada) == ["(2,[0],[1.0])", first, first, first]
+    assert levels(ben) == ["(2,[0],[1.0])", last, last, first]
+    assert levels(cho) == ["(2,[1],[1.0])", first, first, last]
+    assert levels(dee) == ["(2,[],[])", first, first, first]
 
-def test_golden_feature_table(spark):
-    rows = [
-        (100 + i, WEEK, name, ins, loc, contact, time, day, age, material, keywords, status, dt.datetime(2022, 3, 7, 9, i))
-        for i, (name, ins, loc, contact, time, day, age, material, keywords, status) in enumerate(RAW)
-    ]
-    raw = spark.createDataFrame(rows, LESSON_RAW)
-    got = {r.student_id: r for r in lesson_features_from_clean(clean_rows(raw)).collect()}
-    assert sorted(got) == list(range(8))
-    for sid, time, age, status, ins, loc, contact, day, kw, mat in EXPECTED:
-        r = got[sid]
-        assert r.normalized_time_of_lesson == pytest.approx(time)
-        assert r.normalized_age == pytest.approx(age)
-        assert r.normalized_status == pytest.approx(status)
-        assert r.instrument_ohv == _ohv(SIZES["instrument"], ins)
-        assert r.lesson_location_ohv == _ohv(SIZES["lesson_location"], loc)
-        assert r.contact_ohv == _ohv(SIZES["contact"], contact)
-        assert r.lesson_day_ohv == _ohv(SIZES["lesson_day"], day)
-        assert r.keyword_comments_vect == kw
-        assert r.lesson_material_vect == mat
+    assert [r.keyword_comments_vect for r in (ada, ben, cho, dee)] == [[5, 6], [6], [4, 2, 1], [3, 5]]
+    assert [r.lesson_material_vect for r in (ada, ben, cho, dee)] == [[2, 1], [1], [3, 1, 2], [3]]

@@ -3,6 +3,8 @@ the hot path, and week reads touch one partition."""
 
 from __future__ import annotations
 
+import re
+
 from cadenza.plans import lessons, notes, scores
 from cadenza.plans import lesson_store as LS
 from cadenza.sources.tables import read_table
@@ -15,7 +17,7 @@ def _plan(df) -> str:
 def test_week_snapshot_prunes_partitions(spark, small_dir):
     df = lessons.week_snapshot(spark, small_dir)
     plan = _plan(df)
-    assert "PartitionFilters: [isnotnull(week_start" in plan or "PartitionFilters: [(week_start" in plan or "PartitionFilters: [" in plan
+    assert re.search(r"PartitionFilters: \[[^\]]*week_start", plan)
     week = df.select("week_start").distinct().collect()
     assert len(week) <= 1
 
@@ -44,7 +46,7 @@ def test_clean_store_read_is_partition_filtered(spark, small_dir, scratch):
     LS.append_lessons(raw, scratch)
     week = raw.agg(F.min("week_start")).first()[0]
     df = LS.stored_lessons(spark, scratch, where=F.col("week_start") == F.lit(week))
-    assert "PartitionFilters" in _plan(df) and df.select("week_start").distinct().count() == 1
+    assert re.search(r"PartitionFilters: \[[^\]]*week_start", _plan(df)) and df.select("week_start").distinct().count() == 1
 
 
 def test_period_read_touches_one_partition(spark, small_dir):
@@ -56,6 +58,6 @@ def test_period_read_touches_one_partition(spark, small_dir):
     week = routed.agg(F.min("week_start")).first()[0]
     path = routed.inputFiles()[0].split("/month_start=")[0]
     one = invoices.read_period(spark, path, week)
-    assert "PartitionFilters" in _plan(one)
+    assert re.search(r"PartitionFilters: \[[^\]]*week_start", _plan(one))
     assert {r.week_start for r in one.select("week_start").distinct().collect()} == {week}
     assert one.count() == routed.where(F.col("week_start") == F.lit(week)).count()
