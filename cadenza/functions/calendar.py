@@ -28,12 +28,6 @@ def monday_on_or_before(d: Column | str) -> Column:
     return F.date_sub(col, (F.dayofweek(col) + F.lit(5)) % F.lit(7))
 
 
-def sunday_on_or_before(d: Column | str) -> Column:
-    """The Sunday on or before a date."""
-    col = F.col(d) if isinstance(d, str) else d
-    return F.date_sub(col, F.dayofweek(col) - F.lit(1))
-
-
 def mdy_text(d: Column | str) -> Column:
     """A date as ``M/d/yyyy`` without leading zeros."""
     col = F.col(d) if isinstance(d, str) else d

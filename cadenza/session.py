@@ -19,17 +19,20 @@ _LOCAL_DIRS: dict[str, str] = {}
 def shared_dir(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and stores.
 
-    The folder comes from ``spark.checkpoint.dir``.  When that is unset, a new
-    local folder is created once per application and also installed as the
-    RDD checkpoint folder, so that ``DataFrame.checkpoint`` works.
+    The folder comes from ``spark.checkpoint.dir``, or else from
+    ``SparkContext.setCheckpointDir``.  A local session without either gets a new
+    local folder, once per application, which also becomes its checkpoint
+    folder; on a cluster, where executors could not see it, that is an error.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir")
     if configured:
         base = configured.rstrip("/")
     else:
-        base = _LOCAL_DIRS.get(sc.applicationId)
+        base = _LOCAL_DIRS.get(sc.applicationId) or sc.getCheckpointDir()
         if base is None:
+            if not sc.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
             base = tempfile.mkdtemp(prefix="cadenza-")
             _LOCAL_DIRS[sc.applicationId] = base
     if sc.getCheckpointDir() is None:

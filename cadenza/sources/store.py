@@ -1,8 +1,8 @@
 """Keyed, partitioned Parquet stores that jobs append to.
 
-An append first removes keys the store already holds (a left anti join, which
-dynamic partition pruning narrows to the partitions in the batch), so a rerun
-or a restart after a stop adds nothing twice.  Writes go through a rebalance
+An append first removes keys the store already holds (a left anti join), so a rerun
+or a restart after a stop adds nothing twice.  Only a batch with a literal
+filter on the partition column keeps that join from reading the keys of the whole store.  Writes go through a rebalance
 on the partition column: adaptive execution then splits a hot period over
 several tasks and packs small periods together, instead of one file per
 task and period.
@@ -60,11 +60,6 @@ def append_rejects(rejects: DataFrame, path: str, identity: list[str], partition
         fresh.write.mode("append").parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace exactly the partitions present in ``df`` (dynamic overwrite)."""
-    write_partitioned(df, path, partition_by, mode="overwrite")
-
-
 def latest_value(df: DataFrame, column: str):
     """The largest value of ``column``: one scalar, for a partition filter."""
     row = df.agg(F.max(column).alias("m")).first()
