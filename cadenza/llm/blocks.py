@@ -1,9 +1,9 @@
 """Inverted lists in packed blocks.
 
 A corpus has far more (hash, document) postings than Spark should carry as rows.  Here the postings of
-a few thousand documents travel as one row per index block: a range of hashes, sorted, each with
-the number of its document in a short list.  Blocks are ranges of equal width of a uniform hash, so
-they fill evenly, and there are as many as the corpus needs.
+a few thousand documents travel as one row per index block: sorted hashes, each with the number of its document
+in a short list.  A posting's block follows from a uniform hash, its own or another that equal keys share, so
+blocks fill evenly, and there are as many as the corpus needs.
 """
 
 from __future__ import annotations
@@ -38,12 +38,14 @@ class Pile:
     def _clear(self) -> None:
         self.ids: list[int] = []
         self.keys: list[np.ndarray] = []
+        self.blocks: list[np.ndarray] = []
         self.held = 0
 
-    def add(self, doc: int, keys: np.ndarray) -> None:
-        """Post ``doc`` under every one of ``keys``."""
+    def add(self, doc: int, keys: np.ndarray, places: np.ndarray | None = None) -> None:
+        """Post ``doc`` under every one of ``keys``, in the blocks where ``places`` fall, or the keys themselves."""
         self.ids.append(doc)
         self.keys.append(keys.copy())
+        self.blocks.append(np.searchsorted(self.edges, keys if places is None else places, side="right").astype(np.int32) - 1)
         self.held += len(keys)
 
     def full(self) -> Iterator[pa.RecordBatch]:
@@ -56,9 +58,10 @@ class Pile:
         if self.held:
             keys = np.concatenate(self.keys)
             owners = np.repeat(np.arange(len(self.ids), dtype=np.uint16), [len(k) for k in self.keys])
-            order = np.argsort(keys, kind="stable")
+            blocks = np.concatenate(self.blocks)
+            order = np.lexsort((keys, blocks))
             keys, owners, docs = keys[order], owners[order], np.array(self.ids, np.int64).tobytes()
-            edges = np.append(np.searchsorted(keys, self.edges), len(keys))
+            edges = np.append(0, np.cumsum(np.bincount(blocks, minlength=len(self.edges))))
             for block in np.flatnonzero(np.diff(edges)).tolist():
                 i, j = edges[block], edges[block + 1]
                 columns = [pa.array([block], pa.int32()), *(pa.array([c], pa.binary()) for c in (docs, _planes(keys[i:j]), _planes(owners[i:j])))]

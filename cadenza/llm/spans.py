@@ -3,7 +3,7 @@
 Every document is parsed against all that came before it: from left to right, into the
 longest factors that can be copied from the reference.  Factors of at least
 ``WINDOW`` words are duplicate spans.  The reference is the set of all runs of ``WINDOW`` words, each with the
-smallest id of a document that holds it.  It is indexed in blocks by the hash of the run, so every block serves
+smallest id of a document that holds it.  It is indexed in blocks by a hash, so every block serves
 all documents and none has to hold the corpus.  A factor grows for as long as the next run is known as
 well; since each run is looked up on its own, those that cross from one factor into the next are found too.
 """
@@ -18,24 +18,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.llm.blocks import PACKED, Pile, unpack
-from cadenza.llm.words import covered, hash_windows, hash_words, split_words, text_slices
+from cadenza.llm.words import covered, hash_windows, hash_words, mix, split_words, text_slices
 from cadenza.session import ship_package
 
 WINDOW = 13
+#: Words of the shorter runs that choose a run's index block; no more than the window.
+PART = 4
 #: Bytes of text whose runs share one index block, about.
 BLOCK_BYTES = 24 << 20
 
 
+def least_part(hashes: np.ndarray, window: int) -> np.ndarray:
+    """For each run of ``window`` words, the least hash of the shorter runs in it.
+
+    Runs that overlap mostly agree on it, so those of one passage meet in few index blocks.
+    """
+    parts = hash_windows(hashes, PART)
+    n = max(0, len(hashes) - window + 1)
+    least = parts[:n].copy()
+    for j in range(1, window - PART + 1):
+        np.minimum(least, parts[j : j + n], out=least)
+    return mix(least)
+
+
 def _index_runs(window: int, blocks: int):
     """Send the runs of every document to their index blocks."""
     def index(batches):
         pile = Pile(blocks)
         for batch in text_slices(batches):
             words = split_words(batch.column("text"))
-            runs = hash_windows(hash_words(words), window)
+            hashes = hash_words(words)
+            runs, places = hash_windows(hashes, window), least_part(hashes, window)
             for doc, (a, b) in zip(batch.column("doc_id").to_pylist(), words.rows()):
                 if b - a >= window:
-                    pile.add(doc, runs[a : b - window + 1])
+                    pile.add(doc, runs[a : b - window + 1], places[a : b - window + 1])
                     yield from pile.full()
         yield from pile.rest()
 
