@@ -15,6 +15,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cadenza.session import checkpointed
+
 SHARDS = 16
 #: Sampled keys per range.
 SAMPLES_PER_RANGE = 30
@@ -53,18 +55,18 @@ def shard_by_size(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     rows each get their own slot; an empty table gives an empty result;
     columns other than ``doc_id`` and ``text`` are not read.
 
-    Only keys and sizes are shuffled, never texts.  The driver holds a sample of
+    Texts are read once; only keys and sizes are stored and shuffled.  The driver holds a sample of
     ``SAMPLES_PER_RANGE`` keys for each of at most ``MOST_RANGES`` ranges.
     """
     text = F.coalesce("text", F.lit(""))
     high, low = F.shiftright(F.xxhash64(text), 32), F.shiftrightunsigned(F.xxhash64("doc_id"), 32)
-    keys = docs.select(
+    keys = checkpointed(docs.select(
         F.col("doc_id").cast("long"), (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"), (F.shiftleft(high, 32) + low).alias("key"),
-    )
+    ))
     count, total = keys.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     splitters = _splitters(keys, min(MOST_RANGES, max(4 * shards, math.ceil(count / RANGE_ROWS))), total)
-    ranged = keys.withColumn("range", _range_of(splitters))
+    ranged = checkpointed(keys.withColumn("range", _range_of(splitters)))
 
     # A range that still holds too many rows is subdivided; there is one row per range in this table.
     pieces = ranged.groupBy("range").agg(F.ceil(F.count("*") / (2 * RANGE_ROWS)).cast("int").alias("pieces"))
