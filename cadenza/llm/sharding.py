@@ -66,12 +66,13 @@ def shard_by_size(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     ))
     count, total = keys.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     splitters = _splitters(keys, min(MOST_RANGES, max(4 * shards, math.ceil(count / RANGE_ROWS))), total)
-    ranged = checkpointed(keys.withColumn("range", _range_of(splitters)))
+    # As a generated column: Spark would copy the search itself to the other side of later joins, where there is no key.
+    ranged = keys.select("*", F.explode(F.array(_range_of(splitters))).alias("range"))
 
-    # A range that still holds too many rows is subdivided; there is one row per range in this table.
-    pieces = ranged.groupBy("range").agg(F.ceil(F.count("*") / (2 * RANGE_ROWS)).cast("int").alias("pieces"))
-    row = F.struct("doc_id", "size", "text_crc32")
-    placed = ranged.join(F.broadcast(pieces), "range").withColumn("piece", F.pmod(F.xxhash64(row, "key"), "pieces").cast("int")).drop("pieces")
+    # A range that still holds too many rows is subdivided.
+    filled = {row.range: row["count"] for row in ranged.groupBy("range").count().collect()}
+    pieces = F.get(F.lit([math.ceil(filled.get(i, 1) / (2 * RANGE_ROWS)) for i in range(len(splitters) + 1)]), F.col("range"))
+    placed = checkpointed(ranged.withColumn("piece", F.pmod(F.xxhash64("doc_id", "size", "key"), pieces).cast("int")))
 
     # Exact sums over the ranges, plus sums inside each range, give every record's place in the whole order.
     earlier = Window.orderBy("range", "piece").rowsBetween(Window.unboundedPreceding, -1)
@@ -88,8 +89,9 @@ def shard_by_size(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
         .withColumn("shard", F.floor((F.col("bytes_before") + F.col("bytes_inside")) / F.lit(max(total, 1) / shards)).cast("int"))
         .withColumn("place", F.col("rows_before") + F.col("number") - 1)
     )
-    first = F.broadcast(sharded.groupBy("shard").agg(F.min("place").alias("first_place")))
-    return sharded.join(first, "shard").select("doc_id", "size", "text_crc32", "shard", (F.col("place") - F.col("first_place")).alias("slot"))
+    first = {row.shard: row.place for row in sharded.groupBy("shard").agg(F.min("place").alias("place")).collect()}
+    first_place = F.get(F.lit([first.get(i, 0) for i in range(shards)]).cast("array<long>"), F.col("shard"))
+    return sharded.select("doc_id", "size", "text_crc32", "shard", (F.col("place") - first_place).alias("slot"))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
