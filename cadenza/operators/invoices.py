@@ -81,6 +81,28 @@ def weekly_totals(lines: DataFrame) -> DataFrame:
     )
 
 
+def corrected_totals(raw: DataFrame) -> DataFrame:
+    """Invoices whose total changes when each service_id counts with its latest valid
+    line instead of its first: both totals and their ``difference``.
+
+    A correction may move a line to another invoice, so an invoice may have no lines on one
+    side; its total there is 0.  Both lines of a service_id come from one partial aggregate.
+    """
+    line = F.struct("entered_at", "account", "service_date", "duration")
+    valid = normalise_lines(raw).where(F.col("service_date").isNotNull())
+    both = valid.groupBy("service_id").agg(F.min(line).alias("billed"), F.max(line).alias("corrected"))
+    sides = F.array(*[F.struct(F.lit(side).alias("side"), F.col(side).alias("line")) for side in ("billed", "corrected")])
+    lines = both.select(F.explode(sides).alias("_s")).select("_s.side", "_s.line.*")
+
+    def total(side: str) -> Column:
+        minutes = F.when(F.col("side") == F.lit(side), F.col("duration").cast("long"))
+        return F.coalesce(F.sum(minutes), F.lit(0)).cast("long").alias(f"{side}_duration")
+
+    totals = lines.groupBy("account", monday_on_or_before("service_date").alias("week_start")).agg(total("billed"), total("corrected"))
+    difference = F.col("corrected_duration") - F.col("billed_duration")
+    return totals.withColumn("difference", difference).where(F.col("difference") != F.lit(0))
+
+
 def page_of(line_band: Column, column_band: Column, nv: int) -> Column:
     return line_band * F.lit(nv) + column_band + F.lit(1)
 

@@ -28,6 +28,10 @@ DELIMITER = "/"
 # Tonic a transposed score lands on: C for major, A for minor.
 TARGET_TONIC = {"major": 0, "minor": 9}
 
+# Pitch class of each key letter, and a declared key in lower case.
+LETTER_TONIC = {"c": 0, "d": 2, "e": 4, "f": 5, "g": 7, "a": 9, "b": 11}
+DECLARED_KEY = r"^\s*([a-g])([#b]?)\s+(major|minor)\s*$"
+
 
 def duration_flags(events: DataFrame) -> DataFrame:
     """Per score: ``n_events`` and ``acceptable`` (every length accepted; a null
@@ -120,17 +124,51 @@ def estimate_keys(events: DataFrame, weights: dict[str, list[float]]) -> DataFra
     )
 
 
-def transpose(events: DataFrame, keys: DataFrame) -> DataFrame:
-    """Shift pitches so that major keys land on C and minor keys on A; a null
-    key shifts by 0.  Rests and lengths are unchanged."""
-    shift = (
+def key_shift() -> Column:
+    """Semitones from the key in ``tonic`` and ``mode`` to C major or A minor; 0 without a key."""
+    return (
         F.when(F.col("mode") == F.lit("major"), F.lit(TARGET_TONIC["major"]) - F.col("tonic"))
         .when(F.col("mode") == F.lit("minor"), F.lit(TARGET_TONIC["minor"]) - F.col("tonic"))
         .otherwise(F.lit(0))
     )
+
+
+def choose_keys(catalog: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Each catalogued score's key: the declared one if it can be read, otherwise the estimate.
+
+    A declared key reads as a tonic (``C``, ``F#``, ``Eb``), white space and ``major`` or ``minor``, in
+    any case.  Both keys are kept, with ``agrees`` where there are two to compare.
+    """
+    text = F.lower("declared_key")
+    part = lambda group: F.regexp_extract(text, DECLARED_KEY, group)
+    letters = F.create_map(*[F.lit(x) for pair in LETTER_TONIC.items() for x in pair])
+    accidental = F.when(part(2) == F.lit("#"), 1).when(part(2) == F.lit("b"), -1).otherwise(0)
+    readable = F.coalesce(text.rlike(DECLARED_KEY), F.lit(False))
+    declared = catalog.select(
+        "seq_id",
+        F.when(readable, F.pmod(F.try_element_at(letters, part(1)) + accidental, F.lit(12))).cast("int").alias("declared_tonic"),
+        F.when(readable, part(3)).alias("declared_mode"),
+    )
+    estimated = estimates.select("seq_id", F.col("tonic").alias("estimated_tonic"), F.col("mode").alias("estimated_mode"))
+    both = declared.join(estimated, "seq_id", "left")
+    same = (F.col("declared_tonic") == F.col("estimated_tonic")) & (F.col("declared_mode") == F.col("estimated_mode"))
+    has = lambda side: F.col(f"{side}_tonic").isNotNull()
+    chosen = both.select(
+        "*",
+        F.coalesce("declared_tonic", "estimated_tonic").alias("tonic"),
+        F.coalesce("declared_mode", "estimated_mode").alias("mode"),
+        F.when(has("declared"), F.lit("declared")).when(has("estimated"), F.lit("estimated")).alias("source"),
+        F.when(has("declared") & has("estimated"), same).alias("agrees"),
+    )
+    return chosen.withColumn("shift", key_shift().cast("int"))
+
+
+def transpose(events: DataFrame, keys: DataFrame) -> DataFrame:
+    """Shift pitches so that major keys land on C and minor keys on A; a null
+    key shifts by 0.  Rests and lengths are unchanged."""
     joined = events.join(keys.select("seq_id", "tonic", "mode"), "seq_id", "left")
     return joined.select(
-        "seq_id", "pos", "kind", (F.col("pitch") + shift).cast("int").alias("pitch"), "quarter_length"
+        "seq_id", "pos", "kind", (F.col("pitch") + key_shift()).cast("int").alias("pitch"), "quarter_length"
     )
 
 

@@ -64,6 +64,19 @@ SELECT account, date_trunc('week', service_date)::DATE AS week_start, count(*) A
 FROM ({STORED_LINES_SQL}) GROUP BY ALL
 """
 
+_LATEST_LINES_SQL = STORED_LINES_SQL.replace("ORDER BY entered_at", "ORDER BY entered_at DESC")
+
+INVOICE_CORRECTIONS_SQL = f"""
+SELECT account, week_start, sum(billed)::BIGINT AS billed_duration, sum(corrected)::BIGINT AS corrected_duration,
+  (sum(corrected) - sum(billed))::BIGINT AS difference
+FROM (
+  SELECT account, date_trunc('week', service_date)::DATE AS week_start, coalesce(duration, 0) AS billed, 0 AS corrected
+  FROM ({STORED_LINES_SQL})
+  UNION ALL
+  SELECT account, date_trunc('week', service_date)::DATE, 0, coalesce(duration, 0) FROM ({_LATEST_LINES_SQL}))
+GROUP BY account, week_start HAVING sum(corrected) <> sum(billed)
+"""
+
 INVOICE_REPORT_SQL = f"""
 WITH s AS ({STORED_LINES_SQL}),
 r AS (
@@ -182,6 +195,11 @@ def weekly_duration_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.weekly_totals(I.route_periods(lines))
 
 
+def invoice_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices to issue again, since corrections to their lines change the weekly total."""
+    return I.corrected_totals(read_table(spark, data_dir, "service_lines"))
+
+
 def build_report(spark: SparkSession, data_dir: str, base: str) -> DataFrame:
     """Append new lines (quarantining rejects), build every invoice's report
     rows in one job, and write them grouped per invoice."""

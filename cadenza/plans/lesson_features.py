@@ -7,9 +7,10 @@ the token id lists of the two text columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadenza.functions.keys import uniform
 from cadenza.operators import encoders as E
 from cadenza.operators.indexing import index_within
 from cadenza.sources.csv_io import render_list, write_csv
@@ -115,18 +116,22 @@ def read_features(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- saved state
 
 
-def save_reference_state(clean: DataFrame, week, state_dir: str) -> None:
-    """Fit maxima, levels and vocabularies on week ``week`` only and store them
-    as three tables below ``state_dir``."""
-    ref = clean.where(F.col("week_start") == F.lit(week))
-    maxima, levels, vocab = fit_state(ref, [])
+def save_state(reference: DataFrame, state_dir: str) -> None:
+    """Fit maxima, levels and vocabularies on all ``reference`` rows together and
+    store them as three tables below ``state_dir``."""
+    maxima, levels, vocab = fit_state(reference, [])
     maxima.write.mode("overwrite").parquet(f"{state_dir}/maxima")
     levels.write.mode("overwrite").parquet(f"{state_dir}/levels")
     vocab.write.mode("overwrite").parquet(f"{state_dir}/vocab")
 
 
 def encode_with_state(clean: DataFrame, state_dir: str) -> DataFrame:
-    """Encode every week with the state stored in ``state_dir``.
+    """Feature rows of every week, encoded with the state stored in ``state_dir``."""
+    return add_encoded(clean, state_dir).join(student_ids(clean), ROW_KEY).select(*FEATURE_COLUMNS)
+
+
+def add_encoded(clean: DataFrame, state_dir: str) -> DataFrame:
+    """Add the encoded columns to clean rows, from the state stored in ``state_dir``.
 
     The maxima and the number of levels per category are fitted summaries of
     a handful of numbers and are read to the driver as literals; level ranks
@@ -154,8 +159,28 @@ def encode_with_state(clean: DataFrame, state_dir: str) -> DataFrame:
             .drop("_level", "_rank")
         )
     tokens = E.explode_tokens(clean, TEXTS, ROW_KEY)
-    rows = E.apply_vocab(rows, tokens, vocab, TEXTS, ROW_KEY, [], unknown_id=0)
-    return rows.join(student_ids(clean), ROW_KEY).select(*FEATURE_COLUMNS)
+    return E.apply_vocab(rows, tokens, vocab, TEXTS, ROW_KEY, [], unknown_id=0)
+
+
+# ---------------------------------------------------------------- training sets
+
+TRAINING_SET_COLUMNS = ["week_start", "name", "split", *FEATURE_COLUMNS[2:]]
+
+
+def assign_student_split(seed: int) -> Column:
+    """``train``, ``validation`` or ``test`` for 80, 10 and 10 % of the names, drawn
+    from the seed and the name alone, so that a student is on one side only."""
+    draw = uniform(seed, "name")
+    return F.when(draw < 0.8, F.lit("train")).when(draw < 0.9, F.lit("validation")).otherwise(F.lit("test"))
+
+
+def write_training_sets(clean: DataFrame, base: str, seed: int) -> None:
+    """Write one folder of encoded rows per split below ``base/sets``.  The state comes from
+    the training rows alone and is stored below ``base/state``, to encode later lessons alike."""
+    divided = clean.withColumn("split", assign_student_split(seed))
+    save_state(divided.where(F.col("split") == F.lit("train")), f"{base}/state")
+    encoded = add_encoded(divided, f"{base}/state").select(*TRAINING_SET_COLUMNS)
+    write_partitioned(encoded, f"{base}/sets", ["split"])
 
 
 def vocab_sizes(vocab: DataFrame, group: list[str] = WEEK) -> DataFrame:

@@ -293,10 +293,20 @@ def encode_with_saved_state(spark: SparkSession, data_dir: str, reference_week=N
     clean = clean_rows(_raw(spark, data_dir))
     if reference_week is None:
         reference_week = clean.agg(F.min("week_start")).first()[0]
-    LF.save_reference_state(clean, reference_week, f"{base}/state")
+    LF.save_state(clean.where(F.col("week_start") == F.lit(reference_week)), f"{base}/state")
     return LF.encode_with_state(clean, f"{base}/state")
 
 
+def lesson_training_sets(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Encoded lessons in training, validation and test sets divided by student, encoded from
+    the training set alone, so that nothing about held-out students leaks into it."""
+    base = run_dir(spark, "lesson_training_sets")
+    # The clean table is read three times below, so it is written once.
+    clean_rows(_raw(spark, data_dir)).write.parquet(f"{base}/clean")
+    LF.write_training_sets(spark.read.parquet(f"{base}/clean"), base, seed)
+    return spark.read.parquet(f"{base}/sets").select(*LF.TRAINING_SET_COLUMNS)
+
+
 def fixed_width_ids(spark: SparkSession, data_dir: str, n: int = 8) -> DataFrame:
     """Token id lists cut or padded to ``n`` and scaled by the week's
     vocabulary size."""

@@ -128,6 +128,28 @@ SELECT t.seq_id, t.pos, t.kind, t.pitch, t.quarter_length, f.acceptable
 FROM ({TRANSPOSE_SCORES_SQL}) t JOIN ({DURATION_FILTER_SQL}) f USING (seq_id)
 WHERE t.seq_id IN (SELECT seq_id FROM score_catalog)"""
 
+FETCH_ENCODED_SCORE_SQL = f"""
+SELECT e.seq_id, e.encoded, e.n_tokens, f.acceptable
+FROM ({_encoded_sql(TRANSPOSE_SCORES_SQL)}) e JOIN ({DURATION_FILTER_SQL}) f USING (seq_id)"""
+
+SCORE_KEY_CHOICE_SQL = rf"""
+WITH parts AS (
+  SELECT seq_id, regexp_extract(lower(declared_key), '^\s*([a-g])([#b]?)\s+(major|minor)\s*$', ['letter', 'accidental', 'mode']) AS p
+  FROM score_catalog),
+declared AS (
+  SELECT seq_id, CASE WHEN p.mode <> '' THEN
+      ([9, 11, 0, 2, 4, 5, 7][ascii(p.letter) - 96] + CASE p.accidental WHEN '#' THEN 1 WHEN 'b' THEN 11 ELSE 0 END) % 12
+    END::INT AS declared_tonic, nullif(p.mode, '') AS declared_mode
+  FROM parts),
+both_keys AS (
+  SELECT d.*, e.tonic AS estimated_tonic, e.mode AS estimated_mode,
+    coalesce(d.declared_tonic, e.tonic) AS tonic, coalesce(d.declared_mode, e.mode) AS mode
+  FROM declared d LEFT JOIN ({SCORE_KEY_ESTIMATE_SQL}) e USING (seq_id))
+SELECT *, CASE WHEN declared_mode IS NOT NULL THEN 'declared' WHEN estimated_mode IS NOT NULL THEN 'estimated' END AS source,
+  declared_tonic = estimated_tonic AND declared_mode = estimated_mode AS agrees,
+  (CASE mode WHEN 'major' THEN 0 - tonic WHEN 'minor' THEN 9 - tonic ELSE 0 END)::INT AS shift
+FROM both_keys"""
+
 SCORE_FILE_CATALOG_SQL = r"""
 SELECT seq_id, path, regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder, regexp_extract(path, '([^/]*)$', 1) AS file_name,
   (len(string_split(substr(path, 8), '/')) - 1)::INT AS depth
@@ -154,6 +176,11 @@ def score_key_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return SC.estimate_keys(_events(spark, data_dir), _weights(spark, data_dir))
 
 
+def score_key_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key every catalogued score is taken to be in, declared or estimated, and whether the two agree."""
+    return SC.choose_keys(read_table(spark, data_dir, "score_catalog"), score_key_estimate(spark, data_dir))
+
+
 def transpose_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every score moved to C major or A minor."""
     events = _events(spark, data_dir)
@@ -292,6 +319,15 @@ def fetch_sequence(spark: SparkSession, data_dir: str, seq_ids: DataFrame | None
     return rows.join(flags, "seq_id").select("seq_id", "pos", "kind", "pitch", "quarter_length", "acceptable")
 
 
+def fetch_encoded_score(spark: SparkSession, data_dir: str, seq_ids: DataFrame | None = None, transposed: bool = True) -> DataFrame:
+    """The chosen scores (by default all with events) as encoded text, raw or
+    transposed, with the length check reported but not applied."""
+    chosen = seq_ids if seq_ids is not None else _events(spark, data_dir)
+    rows = fetch_sequence(spark, data_dir, chosen, transposed)
+    flags = rows.groupBy("seq_id").agg(F.bool_and("acceptable").alias("acceptable"))
+    return SC.encode_scores(rows).join(flags, "seq_id")
+
+
 def score_file_catalog(spark: SparkSession, data_dir: str, root: str = "scores", suffix: str = ".krn", recursive: bool = True) -> DataFrame:
     """Score files under ``root`` whose names end with ``suffix``."""
     return SC.catalog_paths(read_table(spark, data_dir, "score_catalog"), root, suffix, recursive)
