@@ -46,16 +46,18 @@ def global_index(df: DataFrame, order: list, out: str = "index", partitions: int
     )
 
 
-def index_within(df: DataFrame, group: list[str], order: list, out: str = "index") -> DataFrame:
+def index_within(df: DataFrame, group: list[str], order: list, out: str = "index", few_groups: bool = False) -> DataFrame:
     """Add ``out``: the 0-based position of each row within its ``group`` in ``order``.
 
     Large groups are spread over many tasks, unlike a window partitioned by
     the group: the global index is computed over ``group + order`` and each
-    group's first index is subtracted.
+    group's first index is subtracted.  With ``few_groups`` (a number that the
+    caller fixes, like the names of measures) those first indexes are
+    broadcast, since a shuffle on so few keys would keep most tasks idle.
     """
     indexed = global_index(df, [*group, *order], out="__iw_idx")
     firsts = indexed.groupBy(*group).agg(F.min("__iw_idx").alias("__iw_first"))
-    return indexed.join(firsts, group).withColumn(out, F.col("__iw_idx") - F.col("__iw_first")).drop("__iw_idx", "__iw_first")
+    return indexed.join(F.broadcast(firsts) if few_groups else firsts, group).withColumn(out, F.col("__iw_idx") - F.col("__iw_first")).drop("__iw_idx", "__iw_first")
 
 
 def running_offset(df: DataFrame, order: list, size: Column | str, out: str = "offset", partitions: int | None = None) -> DataFrame:

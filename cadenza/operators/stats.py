@@ -95,11 +95,11 @@ def exact_percentile(df: DataFrame, measures: list[str], q: float, tiebreak: str
     from cadenza.operators.indexing import index_within
 
     long = stack_measures(df, measures, keep=[tiebreak]).where(F.col("value").isNotNull())
-    ranked = index_within(long, ["measure"], ["value", tiebreak], out="_r")
+    ranked = index_within(long, ["measure"], ["value", tiebreak], out="_r", few_groups=True)
     counts = long.groupBy("measure").agg(F.count(F.lit(1)).alias("_n"))
     h = F.lit(q) * (F.col("_n") - F.lit(1))
     picked = (
-        ranked.join(counts, "measure")
+        ranked.join(F.broadcast(counts), "measure")
         .withColumn("_h", h)
         .where((F.col("_r") == F.floor("_h")) | (F.col("_r") == F.ceil("_h")))
         .groupBy("measure")
@@ -126,10 +126,11 @@ def equal_bins(values: DataFrame, bounds: DataFrame, bins: int) -> DataFrame:
 
     ``bounds`` holds ``measure, lo, hi``.  Values outside ``[lo, hi]`` are left
     out; ``hi`` falls in the last bin; when ``lo = hi`` every value in range
-    falls in bin 1.  Empty bins count 0.  Output: ``measure, bin, lower,
+    falls in bin 1.  ``bounds`` has one row per measure and is broadcast, so
+    values stay where they are until they are counted.  Empty bins count 0.  Output: ``measure, bin, lower,
     upper, n``.
     """
-    joined = values.join(bounds, "measure").where((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
+    joined = values.join(F.broadcast(bounds), "measure").where((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
     width = F.col("hi") - F.col("lo")
     raw_bin = F.floor(F.try_divide(F.col("value") - F.col("lo"), width) * F.lit(bins)).cast("int") + F.lit(1)
     binned = joined.withColumn(

@@ -243,7 +243,9 @@ def load_vocab_json(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _numbered(stream: DataFrame, vocab: DataFrame) -> DataFrame:
-    return stream.join(vocab.withColumnRenamed("term", "token"), "token").drop("token")
+    # Terms are MIDI numbers and three symbols: small enough to broadcast, while
+    # holds and delimiters make up most tokens and would be hot keys of a shuffle.
+    return stream.join(F.broadcast(vocab.withColumnRenamed("term", "token")), "token").drop("token")
 
 
 def corpus_token_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,8 +253,7 @@ def corpus_token_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     stream, scores = score_streams(spark, data_dir)
     corpus = SC.chain_positions(stream, scores, WINDOW)
     vocab = SC.build_vocab(stream, [SC.DELIMITER])
-    ids = corpus.join(vocab.withColumnRenamed("term", "token"), "token")
-    windows = sliding_windows(ids, [], "corpus_pos", "term_id", WINDOW, out="input_ids")
+    windows = sliding_windows(_numbered(corpus, vocab), [], "corpus_pos", "term_id", WINDOW, out="input_ids")
     return windows.select("start_pos", "input_ids", F.col("term_id").alias("label_id"))
 
 

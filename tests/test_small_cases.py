@@ -4,6 +4,7 @@ for these tests."""
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -154,6 +155,15 @@ def test_predicted_class_threshold(spark):
     assert [r.c for r in df.select(M.predicted_class(F.col("p")).alias("c")).collect()] == [0, 0, 1]
 
 
+def test_cross_entropy_from_logits(spark):
+    """Two equal logits give ln 2; a class the logits do not know costs its small even share."""
+    df = spark.createDataFrame([([3.0, 3.0], 0), ([900.0, -900.0], 0), ([3.0, 3.0], 5)], "z array<double>, label int")
+    known, sure, unseen = [r[0] for r in df.select(M.cross_entropy(F.col("z"), F.col("label"), 10)).collect()]
+    assert known == pytest.approx(math.log(2), abs=2e-3)
+    assert 0 <= sure < 2e-3
+    assert unseen == pytest.approx(-math.log(M.UNSEEN_SHARE / 10))
+
+
 def test_nonnegative_mse_example(spark):
     df = spark.createDataFrame([(0, 1.0, -1.0), (0, 2.0, 2.0)], "g int, y double, p double")
     assert M.nonnegative_mse(df, "y", "p", ["g"]).first().loss == pytest.approx(7.0)
