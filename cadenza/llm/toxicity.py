@@ -6,7 +6,7 @@ close to the insult they hide: only letters count, and lone letters in a row are
 
 A support vector machine learns on labelled documents which words are insults.  The label
 belongs to the whole document, so training alternates between choosing each toxic document's
-most suspicious words and fitting the machine on them.  The kernel is approximated by Nyström's
+most suspicious words and fitting the machine on them, and on copies with a letter inserted.  The kernel is approximated by Nyström's
 method on landmark words.  Because a subsequence kernel is a sum over subsequences, the
 landmarks and their coefficients fold into one table of subsequence weights, and scoring a
 corpus costs a few table look-ups per letter, however many landmarks there are.
@@ -31,10 +31,14 @@ SAMPLE_PER_CLASS = 2000
 LONGEST_SAMPLE = 20_000
 LANDMARKS = 240
 ROUNDS = 2
+#: Fits on the same insults, each against the clean words that the one before took for insults.
+REFITS = 2
 THRESHOLD = 0.7
 #: A word that no clean document holds is taken for an insult if it scores above a quantile of the clean documents'
-#: highest scores.  Each quantile gives a machine; the one that tells most toxic sample documents from clean ones is kept.
+#: highest scores.  Each quantile gives a machine; the one that tells most toxic sample documents, plain and disguised, from clean ones is kept.
 DOUBTS = (0.98, 0.99, 0.995, 0.998)
+#: Copies of insults with a letter inserted to learn from, about.
+COPIES = 3000
 #: Letters of a subsequence, letters it may stretch over, and the factor for each letter skipped.
 LETTERS, STRETCH, DECAY = 4, 6, 0.5
 
@@ -122,6 +126,23 @@ def _pick(words: Spelling, chosen: np.ndarray) -> Spelling:
     return Spelling(words.codes[letters][order], number[words.word[letters]][order], words.length[chosen], words.row[chosen])
 
 
+def _joined(parts: list[Spelling]) -> Spelling:
+    """The words of all parts, one part after the other."""
+    before = np.cumsum([0, *(len(part.length) for part in parts)])
+    return Spelling(
+        np.concatenate([part.codes for part in parts]), np.concatenate([part.word + n for part, n in zip(parts, before)]),
+        np.concatenate([part.length for part in parts]), np.concatenate([part.row for part in parts]),
+    )
+
+
+def with_letter_inserted(words: Spelling, rng: np.random.Generator) -> Spelling:
+    """Every word with one more letter, any from a to z, at a random place inside."""
+    n = len(words.length)
+    places = np.cumsum(words.length) - words.length + 1 + (rng.random(n) * (words.length - 1)).astype(np.int64)
+    letters = rng.integers(1, 27, n).astype(words.codes.dtype)
+    return Spelling(np.insert(words.codes, places, letters), np.insert(words.word, places, np.arange(n)), words.length + 1, words.row)
+
+
 def _spellings(words: Spelling) -> np.ndarray:
     """A number for each word that tells spellings apart."""
     place = np.arange(len(words.codes)) - (np.cumsum(words.length) - words.length)[words.word]
@@ -172,13 +193,17 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * np.maximum(best, self.least) + self.offset, -30, 30)))
 
 
-def _sharpen(words: Spelling, weights: np.ndarray, bad_word: np.ndarray, spelling: np.ndarray, doubt: float) -> np.ndarray:
-    """One round: take the most suspicious words for insults, fit the machine on them, and fold it into new weights."""
-    rows = int(words.row[-1]) + 1
-    scores, clean = word_scores(words, weights), np.flatnonzero(~bad_word)
-    best = highest(scores[clean], words.row[clean], rows)
+def _insults(words: Spelling, scores: np.ndarray, bad_word: np.ndarray, spelling: np.ndarray, doubt: float) -> np.ndarray:
+    """The words taken for insults: suspicious ones that no clean document holds."""
+    clean = np.flatnonzero(~bad_word)
+    best = highest(scores[clean], words.row[clean], int(words.row[-1]) + 1)
     only_bad = bad_word & ~np.isin(spelling, np.unique(spelling[clean]))  # what clean documents say as well is no insult
-    insults = np.flatnonzero(only_bad & (scores > np.quantile(best[np.isfinite(best)], doubt)))
+    return np.flatnonzero(only_bad & (scores > np.quantile(best[np.isfinite(best)], doubt)))
+
+
+def _sharpen(words: Spelling, scores: np.ndarray, weights: np.ndarray, insults: np.ndarray, bad_word: np.ndarray, spelling: np.ndarray) -> np.ndarray:
+    """Fit the machine on insults and disguised copies against the most suspicious clean words, and fold it into new weights."""
+    clean = np.flatnonzero(~bad_word)
     if not len(insults):
         return weights
     once = lambda chosen: chosen[np.unique(spelling[chosen], return_index=True)[1]]
@@ -187,19 +212,31 @@ def _sharpen(words: Spelling, weights: np.ndarray, bad_word: np.ndarray, spellin
     others = once(np.concatenate([doubtful, rng.choice(clean, min(6000, len(clean)), replace=False)]))
     insults = rng.permutation(once(insults))[:3000]
     landmarks = _pick(words, np.concatenate([insults[: LANDMARKS // 2], rng.permutation(others)[: LANDMARKS // 2]]))
-    chosen = np.concatenate([insults, others])
+    plain = _pick(words, insults)
+    copies = _joined([with_letter_inserted(plain, rng) for _ in range(max(1, COPIES // len(insults)))])
+    copies = _pick(copies, np.flatnonzero(~np.isin(_spellings(copies), np.unique(spelling[clean]))))
+    learnt = _joined([plain, copies, _pick(words, others)])
 
     values, vectors = np.linalg.eigh(_kernel(landmarks, landmarks).astype(float))
     root = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
-    inputs = np.column_stack([_kernel(_pick(words, chosen), landmarks) @ root, np.ones(len(chosen))])
-    sides = np.where(np.arange(len(chosen)) < len(insults), 1.0, -1.0)
-    machine = _fit_machine(inputs, sides, np.where(sides > 0, len(others) / len(insults), 1.0))
+    inputs = np.column_stack([_kernel(learnt, landmarks) @ root, np.ones(len(learnt.length))])
+    groups = [len(plain.length), len(copies.length), len(others)]
+    cost = [len(others) / 2 / max(1, n) for n in groups[:2]] + [1.0]  # plain and disguised insults weigh as much together as the others
+    machine = _fit_machine(inputs, np.repeat([1.0, 1.0, -1.0], groups), np.repeat(cost, groups))
     alpha, folded = root @ machine[:-1] / norms(landmarks.length), np.zeros(_FEATURES)
     for places, number, weight in subsequences(landmarks):
         np.add.at(folded, number, alpha[landmarks.word[places]] * weight)
     return folded.astype(np.float32)
 
 
+def _best_if_disguised(words: Spelling, scores: np.ndarray, weights: np.ndarray, insults: np.ndarray, rows: int) -> np.ndarray:
+    """The highest word score of every row if each insult had a letter inserted."""
+    if len(insults):
+        scores = scores.copy()
+        scores[insults] = word_scores(with_letter_inserted(_pick(words, insults), np.random.default_rng(11)), weights)
+    return highest(scores, words.row, rows)
+
+
 def _log_odds(best: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     """Logistic regression in one variable."""
     inputs, line = np.column_stack([best, np.ones(len(best))]), np.zeros(2)
@@ -226,17 +263,22 @@ def fit_model(texts: list[str], toxic: list[bool]) -> ToxicityModel:
     share = (counts[0] + counts[1] + 1) / (len(label) + 2)
     first = ((counts[1] / sizes[1] - counts[0] / sizes[0]) / np.sqrt(share * (1 - share) * (1 / sizes[0] + 1 / sizes[1]))).astype(np.float32)
 
-    spelling, fits = _spellings(words), []
+    spelling, both, fits = _spellings(words), np.tile(label, 2), []  # every document as it is, and with its insults disguised
     for doubt in DOUBTS:
-        weights = first
+        weights, scores = first, word_scores(words, first)
         for _ in range(ROUNDS):
-            weights = _sharpen(words, weights, bad_word, spelling, doubt)
-        best = highest(word_scores(words, weights), words.row, len(texts))
+            insults = _insults(words, scores, bad_word, spelling, doubt)
+            for _ in range(REFITS):
+                weights = _sharpen(words, scores, weights, insults, bad_word, spelling)
+                scores = word_scores(words, weights)
+        best = highest(scores, words.row, len(texts))
+        hidden = _best_if_disguised(words, scores, weights, _insults(words, scores, bad_word, spelling, doubt), len(texts))
         usual = best[~label & np.isfinite(best)]
-        fits.append(((best[label] > np.quantile(usual, 0.995)).mean(), doubt, weights, best, float(np.quantile(usual, 0.9))))
+        best = np.concatenate([best, hidden])
+        fits.append(((best[both] > np.quantile(usual, 0.995)).mean(), doubt, weights, best, float(np.quantile(usual, 0.9))))
     _, _, weights, best, least = max(fits, key=lambda fit: fit[:2])
     # Most documents have nothing suspicious; below the level of clean ones, scores say no more.
-    return ToxicityModel(weights, *_log_odds(np.maximum(best, least), label), least)
+    return ToxicityModel(weights, *_log_odds(np.maximum(best, least), both), least)
 
 
 def is_held_out():
