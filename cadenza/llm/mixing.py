@@ -15,7 +15,7 @@ from __future__ import annotations
 import heapq
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK_ROWS = 64
@@ -122,11 +122,20 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, source
 
 
 def in_mixed_order(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
-    """The documents themselves, ordered as mixed: written to files, they are read back slot by slot."""
+    """The documents themselves, ordered as mixed: each file they are written to holds a stretch of slots.
+
+    A scan may read the files in another order, so readers take the order from ``written_place``.
+    """
     mixed = mix_sources(docs, weights)
     return mixed.repartitionByRange("mix_slot", "mix_place").sortWithinPartitions("mix_slot", "mix_place").select(*docs.columns)
 
 
+def written_place() -> Column:
+    """Where a row stands in the table of files that it is read from; sorting by it gives the order in which the rows were written."""
+    number = lambda pattern: F.regexp_extract("_metadata.file_name", pattern, 1).cast("int")
+    return F.struct(number(r"^part-(\d+)").alias("part"), number(r"-c(\d+)\.").alias("file"), F.col("_metadata.row_index").alias("row"))
+
+
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training order of all documents: each one's source, slot and place in the slot."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "source")

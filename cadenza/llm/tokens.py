@@ -23,6 +23,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from cadenza.llm.words import text_slices
 from cadenza.session import ship_package
@@ -158,8 +159,8 @@ def load_automaton(path: str) -> Automaton:
     return Automaton(saved["model"]["vocab"], merges, {t["content"]: t["id"] for t in saved["added_tokens"]})
 
 
-def encode_texts(docs: DataFrame, automaton: Automaton) -> DataFrame:
-    """Encode every whole text: ``doc_id`` and ``token_ids``, an array of ints.
+def encode_texts(docs: DataFrame, automaton: Automaton, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Encode every whole text: ``doc_id``, ``token_ids``, an array of ints, and the columns named in ``keep``.
 
     A null or empty text has no tokens.  Repeated rows give repeated results;
     other columns are not read.  The automaton is broadcast: its size is that
@@ -175,9 +176,11 @@ def encode_texts(docs: DataFrame, automaton: Automaton) -> DataFrame:
             ids = [machine.encode(text or "") for text in batch.column("text").to_pylist()]
             ends = np.cumsum([0, *map(len, ids)]) // 4
             tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), dtype="<i4")))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), tokens], ["doc_id", "token_ids"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), tokens, *map(batch.column, keep)], ["doc_id", "token_ids", *keep])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, token_ids array<int>")
+    read = docs.select(F.col("doc_id").cast("long"), "text", *keep)
+    encoded = [read.schema["doc_id"], StructField("token_ids", ArrayType(IntegerType())), *(read.schema[c] for c in keep)]
+    return read.mapInArrow(encode, StructType(encoded))
 
 
 def decode_tokens(encoded: DataFrame, automaton: Automaton) -> DataFrame:

@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadenza.llm.mixing import in_mixed_order
+from cadenza.llm.mixing import in_mixed_order, written_place
 from cadenza.llm.near_duplicates import keep_one_each
 from cadenza.llm.secrets import redact_secrets
 from cadenza.llm.tokens import encode_texts, load_automaton
@@ -39,8 +39,12 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def tokenised(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode the texts with the byte-level vocabulary in the folder named by TOKENIZER_DIR."""
-    return encode_texts(docs, load_automaton(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    """Encode the texts with the byte-level vocabulary in the folder named by TOKENIZER_DIR.
+
+    ``place`` is where each document stands in the files of the mixed corpus: sorted by it, the tokens are in training order.
+    """
+    automaton = load_automaton(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return encode_texts(docs.withColumn("place", written_place()), automaton, keep=("place",))
 
 
 STAGES = [
