@@ -38,6 +38,9 @@ BLOCK_POSTINGS = 2_000_000
 #: Frequent shingles that are broadcast to order the others before them, at most, and how often a pile of documents must hold one.
 MOST_FREQUENT = 1_000_000
 OFTEN = 4
+#: Bytes of a chunk of list members that are compared in one task, about, and what a member counts besides its bitmap.
+CHUNK_BYTES = 1 << 20
+MEMBER_BYTES = 128
 #: Document ids that are broadcast, at most, to read only the texts of candidates.
 MOST_BROADCAST = 4_000_000
 
@@ -218,28 +221,68 @@ def _bit_table(rows: list[bytes], width: int) -> np.ndarray:
 
 
 def _compare_across(nearest: bool):
-    """Pairs of a list's members from different components that may link: all, or each member's most similar one."""
+    """Pairs of two chunks' members from different components that may link: all, or each member's most similar one."""
     def compare(table: pa.Table) -> pa.Table:
         ids, sizes, component = (table.column(c).to_numpy() for c in ("id", "n", "component"))
+        first, second = (np.flatnonzero(table.column(c).to_numpy()) for c in ("in_low", "in_high"))
         bits = table.column("bits").to_pylist()
-        widths, found = np.array([8 * len(b) for b in bits]), []
-        for width in np.unique(widths):
-            close = np.flatnonzero((widths == width) | (widths == 2 * width))
-            folded = _bit_table([bits[i] for i in close], int(width))
-            ones = folded.sum(1)
-            for at in np.flatnonzero(widths[close] == width):
-                one, differing = close[at], ones[at] + ones - 2 * (folded @ folded[at])
-                total, low = sizes[one] + sizes[close], np.minimum(sizes[one], sizes[close])
-                fits = ((100 + SHARE) * differing <= (100 - SHARE) * total) & (100 * low >= SHARE * (total - low)) & (component[close] != component[one])
-                if nearest and fits.any():
-                    fits = np.arange(len(close)) == np.where(fits, differing, np.inf).argmin()
-                found.append(np.column_stack([np.full(fits.sum(), ids[one]), ids[close[fits]]]))
-        pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
-        return pa.table([pa.array(pairs[:, 0], pa.int64()), pa.array(pairs[:, 1], pa.int64())], ["a", "b"])
+        widths, found = np.array([8 * len(b) for b in bits]), [np.zeros((0, 3), np.int64)]
+        for width_a in np.unique(widths[first]):
+            for width_b in np.unique(widths[second]):
+                width = int(min(width_a, width_b))
+                if max(width_a, width_b) > 2 * width:
+                    continue
+                left, right = first[widths[first] == width_a], second[widths[second] == width_b]
+                folded = _bit_table([bits[i] for i in right], width)
+                for at in range(0, len(left), 512):
+                    part = left[at : at + 512]
+                    rows = _bit_table([bits[i] for i in part], width)
+                    differing = rows.sum(1)[:, None] + folded.sum(1) - 2 * (rows @ folded.T)
+                    total, low = sizes[part][:, None] + sizes[right], np.minimum(sizes[part][:, None], sizes[right])
+                    fits = ((100 + SHARE) * differing <= (100 - SHARE) * total) & (100 * low >= SHARE * (total - low)) & (component[part][:, None] != component[right])
+                    i, j = np.nonzero(fits)
+                    if nearest and len(i):
+                        distance = np.where(fits, differing, np.inf)
+                        one, other = np.unique(i), np.unique(j)
+                        closest = distance[:, other].argmin(0)
+                        found.append(np.column_stack([ids[right[other]], ids[part[closest]], differing[closest, other].astype(np.int64)]))
+                        i, j = one, distance[one].argmin(1)
+                    found.append(np.column_stack([ids[part[i]], ids[right[j]], differing[i, j].astype(np.int64)]))
+        pairs = np.concatenate(found)
+        lists = pa.array(np.full(len(pairs), table.column("list")[0].as_py()), pa.int64())
+        return pa.table([lists, *(pa.array(pairs[:, k], pa.int64()) for k in range(3))], ["list", "a", "b", "differing"])
 
     return compare
 
 
+def _in_chunk_pairs(members: DataFrame) -> DataFrame:
+    """Deal the members of each list to pairs of chunks, ``low`` and ``high``, so that any two from different components meet.
+
+    A component that outgrows a chunk has chunks of its own, which need not meet each other; the others share chunks.
+    """
+    sizes = checkpointed(members.groupBy("list", "component").agg(F.sum(F.octet_length("bits") + MEMBER_BYTES).alias("held")))
+    chunks = F.ceil(F.col("held") / CHUNK_BYTES).cast("long")
+    large = sizes.where(F.col("held") > CHUNK_BYTES).select("list", "component", chunks.alias("own"))
+    pools = sizes.where(F.col("held") <= CHUNK_BYTES).groupBy("list").agg(F.sum("held").alias("held")).select("list", chunks.alias("pools"))
+    pools = pools.join(F.broadcast(large.select("list", F.lit(True).alias("beside")).distinct()), "list", "left").where("pools > 1 or beside")
+
+    chunk = lambda is_large, component, part: F.struct(is_large.alias("large"), component.alias("component"), part.alias("part"))
+    numbers = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1)).alias("part")
+    partners = large.select("list", "component", numbers("own")).select("list", chunk(F.lit(True), F.col("component"), F.col("part")).alias("partner")).union(
+        pools.select("list", numbers("pools")).select("list", chunk(F.lit(False), F.lit(0).cast("long"), F.col("part")).alias("partner"))
+    )
+    is_large = F.col("own").isNotNull()
+    part = F.when(is_large, F.pmod(F.xxhash64("id"), "own")).otherwise(F.pmod(F.xxhash64("component"), F.coalesce("pools", F.lit(1).cast("long"))))
+    placed = (
+        members.join(F.broadcast(large), ["list", "component"], "left").join(F.broadcast(pools.select("list", "pools")), "list", "left")
+        .withColumn("chunk", chunk(is_large, F.when(is_large, F.col("component")).otherwise(F.lit(0).cast("long")), part))
+    )
+    meets = (F.col("m.list") == F.col("p.list")) & ~(F.col("chunk.large") & F.col("partner.large") & (F.col("chunk.component") == F.col("partner.component")))
+    met = placed.alias("m").join(F.broadcast(partners).alias("p"), meets, "left").select("m.*", F.coalesce("partner", "chunk").alias("partner"))
+    dealt = met.withColumn("low", F.least("chunk", "partner")).withColumn("high", F.greatest("chunk", "partner"))
+    return dealt.select("list", "low", "high", (F.col("chunk") == F.col("low")).alias("in_low"), (F.col("chunk") == F.col("high")).alias("in_high"), "id", "n", "bits", "component")
+
+
 def _pairs_across(lists: DataFrame, nodes: DataFrame, known: DataFrame, nearest: bool) -> DataFrame:
     """What is left to compare in lists whose members are not all connected yet."""
     labels = nodes.join(known, "id", "left").select("set_key", "id", "n", "bits", F.coalesce("component", "id").alias("component"))
@@ -249,7 +292,10 @@ def _pairs_across(lists: DataFrame, nodes: DataFrame, known: DataFrame, nearest:
     )
     open_lists = members.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("list")
     apart = members.join(open_lists, "list").drop("component").join(labels, "set_key")
-    return apart.groupBy("list").applyInArrow(_compare_across(nearest), "a long, b long").distinct()
+    pairs = _in_chunk_pairs(apart).groupBy("list", "low", "high").applyInArrow(_compare_across(nearest), "list long, a long, b long, differing long")
+    if nearest:
+        pairs = pairs.groupBy("list", "a").agg(F.min(F.struct("differing", "b")).alias("best")).select("a", "best.b")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
