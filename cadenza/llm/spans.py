@@ -1,11 +1,9 @@
-"""Removal of passages that an earlier document already holds, as relative Lempel-Ziv parsing.
+"""Removal of passages that an earlier document already holds, by looking up every run of words.
 
-Every document is parsed against all that came before it: from left to right, into the
-longest factors that can be copied from the reference.  Factors of at least
-``WINDOW`` words are duplicate spans.  The reference is the set of all runs of ``WINDOW`` words, each with the
+The reference is the set of all runs of ``WINDOW`` words, each with the
 smallest id of a document that holds it.  It is indexed in blocks by a hash, so every block serves
-all documents and none has to hold the corpus.  A factor grows for as long as the next run is known as
-well; since each run is looked up on its own, those that cross from one factor into the next are found too.
+all documents and none has to hold the corpus.  Known runs that begin at neighbouring words form one duplicate span,
+a factor.  Its runs may come from different documents, so no single document need hold the whole factor.
 """
 
 from __future__ import annotations
