@@ -60,6 +60,30 @@ def index_within(df: DataFrame, group: list[str], order: list, out: str = "index
     return indexed.join(F.broadcast(firsts) if few_groups else firsts, group).withColumn(out, F.col("__iw_idx") - F.col("__iw_first")).drop("__iw_idx", "__iw_first")
 
 
+def ranked_within(df: DataFrame, group: str, order: list[str], out: str, total: str) -> DataFrame:
+    """Add ``out``, the 0-based position of each row within its ``group`` in ``order``, and ``total``, the group's
+    number of rows.
+
+    ``group`` must not be null; ``order`` may have ties, whose positions follow each other.  A group may hold most of all rows:
+    it is spread over range partitions, and every slice of it learns its first position from a table with one row per
+    partition and group.
+    """
+    ranged = checkpointed(
+        df.repartitionByRange(group, *order).sortWithinPartitions(group, *order).withColumn("__rw_row", F.monotonically_increasing_id())
+    ).withColumn("__rw_part", F.shiftright("__rw_row", 33))
+    slices = ranged.groupBy(group, "__rw_part").agg(F.min("__rw_row").alias("__rw_first"), F.count("*").alias("__rw_n"))
+    of_group = Window.partitionBy(group)
+    earlier = of_group.orderBy("__rw_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = slices.select(
+        group,
+        "__rw_part",
+        (F.sum("__rw_n").over(earlier) - F.col("__rw_n") - F.col("__rw_first")).alias("__rw_shift"),
+        F.sum("__rw_n").over(of_group).alias(total),
+    )
+    joined = ranged.join(placed, [group, "__rw_part"])
+    return joined.withColumn(out, F.col("__rw_row") + F.col("__rw_shift")).drop("__rw_row", "__rw_part", "__rw_shift")
+
+
 def running_offset(df: DataFrame, order: list, size: Column | str, out: str = "offset", partitions: int | None = None) -> DataFrame:
     """Add ``out``: the sum of ``size`` over all rows before this one in ``order``.
 
