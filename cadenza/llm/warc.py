@@ -128,7 +128,7 @@ def _page_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
-    """Write a record for every row of ``pages`` (``page_id, url, html``) into archive files in a new ``folder``.
+    """Write a record for every row of ``pages`` (``page_id, url, html``) into gzipped archive files in a new ``folder``.
 
     The payload is the page's ``html`` in UTF-8, none if null.  Of pages with equal payloads of at least ``least_bytes`` bytes the one with
     the smallest id is stored, and the others refer to it.  Rows that repeat both id and payload of a stored page are stored again, and rows
@@ -146,7 +146,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
     files = max(math.ceil(size / FILE_BYTES), spark.sparkContext.defaultParallelism)
     sent = chunks.unionByName(known, allowMissingColumns=True).repartition(files, "page_id", "sha").sortWithinPartitions(*order)
     records = sent.mapInArrow(_page_records, "record binary").select(F.col("record").cast("string"))
-    records.write.option("lineSep", "\r\n").text(folder)
+    records.write.options(lineSep="\r\n", compression="gzip").text(folder)
 
 
 def _headers(stream: io.BufferedReader, most: int = 1 << 20) -> tuple[dict[str, str], int]:
