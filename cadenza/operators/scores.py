@@ -236,6 +236,40 @@ def chain_positions(stream: DataFrame, scores: DataFrame, length: int) -> DataFr
     )
 
 
+def encoded_tokens() -> Column:
+    """The tokens of a score's ``encoded`` text."""
+    return F.filter(F.split("encoded", " "), lambda token: token != "")
+
+
+def encoded_windows(encoded: DataFrame, vocab: DataFrame, length: int, block: int = 1024) -> DataFrame:
+    """Next-token windows of each row's ``encoded`` text, followed by ``length`` delimiters: the other columns and
+    ``start_pos, input_ids, label_id, vocab_size``.
+
+    Every row is numbered and cut where it is, without a shuffle: first into overlapping blocks, so that a long score is never copied as a
+    whole, and then into windows.  The vocabulary is one map, bounded by the token alphabet.
+    """
+    numbers = vocab.agg(F.map_from_entries(F.collect_list(F.struct("term", "term_id"))).alias("_numbers"), F.count("*").alias("vocab_size"))
+    tokens = F.concat(encoded_tokens(), F.array_repeat(F.lit(DELIMITER), length))
+    pieces = lambda ids, size, step, last: F.transform(
+        F.sequence(F.lit(0), last, F.lit(step)), lambda at: F.struct(at.alias("at"), F.slice(ids, at + 1, size).alias("ids"))
+    )
+    rest = [c for c in encoded.columns if c != "encoded"]
+    numbered = encoded.crossJoin(F.broadcast(numbers)).select(
+        *rest, "vocab_size", F.transform(tokens, lambda token: F.element_at("_numbers", token)).alias("_ids")
+    )
+    full = numbered.where(F.size("_ids") > length)
+    blocks = full.select(*rest, "vocab_size", F.explode(pieces(F.col("_ids"), block + length, block, F.size("_ids") - (length + 1))).alias("_b"))
+    ids = F.col("_b.ids")
+    windows = blocks.select(*rest, "vocab_size", F.col("_b.at").alias("_from"), F.explode(pieces(ids, length + 1, 1, F.size(ids) - (length + 1))).alias("_w"))
+    return windows.select(
+        *rest,
+        (F.col("_from") + F.col("_w.at")).cast("long").alias("start_pos"),
+        F.slice("_w.ids", 1, length).alias("input_ids"),
+        F.element_at("_w.ids", length + 1).alias("label_id"),
+        "vocab_size",
+    )
+
+
 def build_vocab(tokens: DataFrame, extra: list[str]) -> DataFrame:
     """Distinct tokens (plus ``extra``) numbered from 1 in codepoint order."""
     spark = tokens.sparkSession

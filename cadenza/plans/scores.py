@@ -257,21 +257,20 @@ def corpus_token_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.select("start_pos", "input_ids", F.col("term_id").alias("label_id"))
 
 
+def encode_kept(events: DataFrame, weights: dict[str, list[float]]) -> DataFrame:
+    """``seq_id, encoded`` of the scores with accepted lengths only, each moved to C major or A minor."""
+    kept = events.join(SC.duration_flags(events).where("acceptable").select("seq_id"), "seq_id", "left_semi")
+    return SC.encode_scores(SC.transpose(kept, SC.estimate_keys(kept, weights))).select("seq_id", "encoded")
+
+
 def prepare_token_windows(spark: SparkSession, data_dir: str, base: str) -> DataFrame:
     """Store the encoded kept scores and the vocabulary JSON, write the windows
     (never crossing scores) and return them read back."""
-    moved, scores = kept_transposed(spark, data_dir)
-    SC.encode_scores(moved).select("seq_id", "encoded").write.mode("overwrite").parquet(f"{base}/encoded")
-    stream = SC.with_delimiters(SC.token_rows(moved), scores, WINDOW)
-    vocab = SC.build_vocab(stream, [SC.DELIMITER])
-    save_vocab_json(vocab, f"{base}/vocab.json")
-    vocab = load_vocab_json(spark, f"{base}/vocab.json")
-    vocab_size = vocab.count()
-    windows = sliding_windows(_numbered(stream, vocab), ["seq_id"], "token_pos", "term_id", WINDOW, out="input_ids")
-    out = windows.select(
-        "seq_id", "start_pos", "input_ids", F.col("term_id").alias("label_id"), F.lit(vocab_size).cast("long").alias("vocab_size")
-    )
-    out.write.mode("overwrite").parquet(f"{base}/windows")
+    encode_kept(_events(spark, data_dir), _weights(spark, data_dir)).write.mode("overwrite").parquet(f"{base}/encoded")
+    encoded = spark.read.parquet(f"{base}/encoded")
+    save_vocab_json(SC.build_vocab(encoded.select(F.explode(SC.encoded_tokens()).alias("token")), [SC.DELIMITER]), f"{base}/vocab.json")
+    windows = SC.encoded_windows(encoded, load_vocab_json(spark, f"{base}/vocab.json"), WINDOW)
+    windows.write.mode("overwrite").parquet(f"{base}/windows")
     return spark.read.parquet(f"{base}/windows")
 
 
@@ -292,14 +291,8 @@ def extend_encoded_store(spark: SparkSession, data_dir: str, path: str) -> None:
     """Encode and append the kept scores the store does not hold yet; stored
     ids are skipped before any encoding work."""
     stored = read_if_exists(spark, path, "seq_id long, encoded string").select("seq_id")
-    events = _events(spark, data_dir)
-    flags = SC.duration_flags(events)
-    todo = flags.where("acceptable").select("seq_id").join(stored, "seq_id", "left_anti")
-    kept = events.join(todo, "seq_id", "left_semi")
-    moved = SC.transpose(kept, SC.estimate_keys(kept, _weights(spark, data_dir)))
-    encoded = SC.encode_scores(moved).select("seq_id", "encoded")
-    encoded = todo.join(encoded, "seq_id", "left").select("seq_id", F.coalesce("encoded", F.lit("")).alias("encoded"))
-    encoded.write.mode("append").parquet(path)
+    todo = _events(spark, data_dir).join(stored, "seq_id", "left_anti")
+    encode_kept(todo, _weights(spark, data_dir)).write.mode("append").parquet(path)
 
 
 def encoded_score_store(spark: SparkSession, data_dir: str) -> DataFrame:

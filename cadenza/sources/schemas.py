@@ -126,6 +126,14 @@ TRAINING_LOG = T.StructType(
     ]
 )
 
+RAW_FILES = T.StructType(
+    [
+        T.StructField("file_id", T.LongType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
 INSTRUMENT_CODES = T.StructType(
     [
         T.StructField("program", T.IntegerType()),
@@ -159,6 +167,7 @@ TABLES = {
     "note_events": NOTE_EVENTS,
     "images": IMAGES,
     "training_log": TRAINING_LOG,
+    "raw_files": RAW_FILES,
     "instrument_codes": INSTRUMENT_CODES,
     "key_profiles": KEY_PROFILES,
     "word_lemmas": WORD_LEMMAS,
