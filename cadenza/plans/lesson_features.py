@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from cadenza.functions.keys import uniform
 from cadenza.operators import encoders as E
 from cadenza.operators.indexing import index_within
+from cadenza.session import checkpointed
 from cadenza.sources.csv_io import render_list, write_csv
 from cadenza.sources.store import write_partitioned
-from cadenza.sources.tables import read_if_exists
 
 NUMERIC = ["time_of_lesson", "age", "status"]
 CATEGORIES = ["instrument", "lesson_location", "contact", "lesson_day"]
@@ -74,39 +74,24 @@ def lesson_features_from_clean(clean: DataFrame) -> DataFrame:
     return encode_weekly(clean, student_ids(clean), maxima, levels, vocab)
 
 
-def write_features(clean: DataFrame, base: str) -> None:
+def write_features(clean: DataFrame, base: str, batch: int = 0) -> None:
     """Fit and encode the weeks of ``clean`` and write: the student_id to name
     mapping, the fitted maxima, level ranks and vocabularies (small tables
-    keyed by week), the feature table partitioned by week, and its CSV export
+    keyed by week), the feature table partitioned by week, and a CSV export of these weeks
     with lists as ``[a, b]``.
 
-    State rows that the tables already hold are not written again, and those a stopped run left out are added, so a
-    rerun completes its weeks without repeating any row.
+    The small tables and the export have a folder per ``batch``.  Repeating a stopped batch under its number replaces all that it
+    left there, even if its weeks have other records by now.
     """
     spark = clean.sparkSession
-    maxima, levels, vocab = fit_state(clean)
-    for name, table in (("student_ids", student_ids(clean)), ("state_maxima", maxima), ("state_levels", levels), ("state_vocab", vocab)):
-        append_missing(table, f"{base}/{name}")
-    weeks = clean.select("week_start").distinct()
-    ids = spark.read.parquet(f"{base}/student_ids").join(weeks, WEEK, "left_semi")
-    maxima = spark.read.parquet(f"{base}/state_maxima").join(weeks, WEEK, "left_semi")
-    levels = spark.read.parquet(f"{base}/state_levels").join(weeks, WEEK, "left_semi")
-    vocab = spark.read.parquet(f"{base}/state_vocab").join(weeks, WEEK, "left_semi")
-    write_partitioned(encode_weekly(clean, ids, maxima, levels, vocab), f"{base}/features", WEEK, "overwrite")
-    export_features_csv(spark, base)
-
-
-def append_missing(table: DataFrame, path: str) -> None:
-    """Append the rows that the table at ``path`` does not hold yet."""
-    existing = read_if_exists(table.sparkSession, path, table.schema).select(*table.columns)
-    table.subtract(existing).write.mode("append").parquet(path)
-
-
-def export_features_csv(spark: SparkSession, base: str) -> None:
-    """CSV copy of the whole feature table, lists rendered as ``[a, b]``."""
-    written = read_features(spark, base)
-    csv_rows = written.select(*[render_list(c).alias(c) if c.endswith("_vect") else F.col(c) for c in FEATURE_COLUMNS])
-    write_csv(csv_rows, f"{base}/features_csv")
+    state = []
+    for name, table in zip(("student_ids", "state_maxima", "state_levels", "state_vocab"), (student_ids(clean), *fit_state(clean))):
+        table.write.mode("overwrite").parquet(f"{base}/{name}/batch={batch}")
+        state.append(spark.read.parquet(f"{base}/{name}/batch={batch}"))
+    features = checkpointed(encode_weekly(clean, *state))
+    write_partitioned(features, f"{base}/features", WEEK, "overwrite")
+    csv_rows = features.select(*[render_list(c).alias(c) if c.endswith("_vect") else F.col(c) for c in FEATURE_COLUMNS])
+    write_csv(csv_rows, f"{base}/features_csv/batch={batch}")
 
 
 def read_features(spark: SparkSession, base: str) -> DataFrame:

@@ -18,7 +18,7 @@ from cadenza.operators import lessons as L
 from cadenza.operators import stats as S
 from cadenza.plans import lesson_features as LF
 from cadenza.plans import lesson_store as LS
-from cadenza.session import run_dir
+from cadenza.session import checkpointed, run_dir
 from cadenza.sources.csv_io import read_csv, write_csv
 from cadenza.sources.schemas import JOURNAL, LESSON_CLEAN
 from cadenza.sources.store import append_new, latest_value, read_store
@@ -282,7 +282,8 @@ def lesson_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 def lesson_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean lessons to feature rows, each week fitted alone."""
     base = run_dir(spark, "lesson_features")
-    LF.write_features(clean_rows(_raw(spark, data_dir)), base)
+    # The clean table is read once per state table, so it is kept.
+    LF.write_features(checkpointed(clean_rows(_raw(spark, data_dir))), base)
     return LF.read_features(spark, base)
 
 
@@ -311,7 +312,7 @@ def fixed_width_ids(spark: SparkSession, data_dir: str, n: int = 8) -> DataFrame
     """Token id lists cut or padded to ``n`` and scaled by the week's
     vocabulary size."""
     base = run_dir(spark, "fixed_width_ids")
-    LF.write_features(clean_rows(_raw(spark, data_dir)), base)
+    LF.write_features(checkpointed(clean_rows(_raw(spark, data_dir))), base)
     sizes = LF.vocab_sizes(spark.read.parquet(f"{base}/state_vocab"))
     return LF.fixed_width_from_features(LF.read_features(spark, base), sizes, n)
 
@@ -379,23 +380,24 @@ def run_weekly(spark: SparkSession, raw: DataFrame, base: str, weeks_per_batch:
     neither refits nor rewrites them; rows that arrive late for them are still
     stored or quarantined, but their features stay as they are.  Pending weeks are processed in
     batches of ``weeks_per_batch`` (all at once by default); every step of a
-    batch replaces exactly its weeks' partitions, and the markers are written
-    last, so a stop at any point leaves nothing that a rerun would duplicate.
+    batch replaces its weeks' partitions or what a stopped batch left under the same number, and
+    the markers are written last, so a stop at any point leaves nothing that a rerun would duplicate.
     """
     markers_path = f"{base}/finished_weeks"
-    done = read_if_exists(spark, markers_path, "week_start date, finished_at timestamp").select("week_start")
+    markers = read_if_exists(spark, markers_path, "week_start date, batch int, finished_at timestamp")
+    done, batch = markers.select("week_start"), markers.agg(F.coalesce(F.max("batch") + 1, F.lit(0))).first()[0]
     pending = [r["week_start"] for r in raw.select("week_start").distinct().join(done, "week_start", "left_anti").orderBy("week_start").collect()]
     if not done.isEmpty():
         LS.append_lessons(raw.join(done.distinct(), "week_start", "left_semi").select(*raw.columns), base)
     size = weeks_per_batch or max(len(pending), 1)
-    for i in range(0, len(pending), size):
+    for batch, i in enumerate(range(0, len(pending), size), batch):
         chunk = pending[i : i + size]
         in_chunk = F.col("week_start").isin(chunk)
         LS.append_lessons(raw.where(in_chunk), base)
         LS.write_clean(LS.stored_lessons(spark, base, where=in_chunk), base)
         clean = LS.clean_lessons_table(spark, base, where=in_chunk)
-        LF.write_features(clean, base)
-        markers = spark.createDataFrame([(w,) for w in chunk], "week_start date").withColumn("finished_at", F.current_timestamp())
+        LF.write_features(clean, base, batch)
+        markers = spark.createDataFrame([(w, batch) for w in chunk], "week_start date, batch int").withColumn("finished_at", F.current_timestamp())
         markers.write.mode("append").parquet(markers_path)
     return LF.read_features(spark, base)
 

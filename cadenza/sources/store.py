@@ -60,6 +60,18 @@ def append_rejects(rejects: DataFrame, path: str, identity: list[str], partition
         fresh.write.mode("append").parquet(path)
 
 
+def quarantine_batch(rejects: DataFrame, path: str, batch: int) -> None:
+    """Write what a numbered batch of a stream rejects, once.
+
+    It is judged against the store before the batch is merged.  A replayed batch meets a store that may hold its own rows already, so what
+    was written the first time stays.
+    """
+    spark = rejects.sparkSession
+    if read_if_exists(spark, f"{path}_written", "batch long").where(F.col("batch") == batch).isEmpty():
+        rejects.write.mode("overwrite").parquet(f"{path}/batch={batch}")
+        spark.range(batch, batch + 1).toDF("batch").write.mode("append").parquet(f"{path}_written")
+
+
 def latest_value(df: DataFrame, column: str):
     """The largest value of ``column``: one scalar, for a partition filter."""
     row = df.agg(F.max(column).alias("m")).first()

@@ -19,37 +19,31 @@ from cadenza.operators import lessons as L
 from cadenza.plans.lesson_store import REJECT_SCHEMA
 from cadenza.session import checkpointed
 from cadenza.sources.schemas import LESSON_CLEAN, LESSON_RAW
-from cadenza.sources.store import append_rejects, read_store, write_partitioned
+from cadenza.sources.store import quarantine_batch, read_store, write_partitioned
 from cadenza.sources.tables import read_if_exists
 
 
-def merge_batch(batch: DataFrame, base: str) -> None:
-    """Merge one batch of raw records into ``base/lessons``, quarantine its
-    rejected rows in ``base/lesson_rejects`` and refresh ``base/clean`` for the
-    weeks it touches."""
+def merge_batch(batch: DataFrame, base: str, number: int) -> None:
+    """Merge the stream's batch ``number`` of raw records into ``base/lessons``, quarantine every row that is not or no longer
+    stored in ``base/lesson_rejects`` and refresh ``base/clean`` for the weeks the batch touches.
+
+    Each row counts: of an exact repeat one row is stored and one quarantined, as is a stored row that an earlier one displaces.
+    """
     spark = batch.sparkSession
     batch = checkpointed(batch.select(*L.RAW_COLUMNS))
-    classified = L.classify_lessons(batch)
-    rule_rejects = classified.where(F.col("reason").isNotNull() & (F.col("reason") != F.lit("duplicate_key")))
+    broken = batch.withColumn("reason", L.rule_violation()).where("reason is not null")
     valid = batch.where(L.rule_violation().isNull())
     weeks = valid.select("week_start").distinct()
     lessons_path = f"{base}/lessons"
     stored = read_if_exists(spark, lessons_path, LESSON_RAW).select(*L.RAW_COLUMNS).join(weeks, "week_start", "left_semi")
-    merged = checkpointed(L.first_per_key(stored.unionByName(valid), L.KEY, ["entered_at", "entry_id"], L.RAW_COLUMNS))
-    kept = merged.select("entry_id", "entered_at", F.lit(True).alias("_kept"))
-    duplicates = (
-        valid.join(kept, ["entry_id", "entered_at"], "left")
-        .where(F.col("_kept").isNull())
-        .select(*L.RAW_COLUMNS, F.lit("duplicate_key").alias("reason"))
-    )
-    append_rejects(
-        rule_rejects.unionByName(duplicates).select(*REJECT_SCHEMA.fieldNames()),
-        f"{base}/lesson_rejects",
-        ["entry_id", "entered_at", "reason"],
-    )
-    write_partitioned(merged, lessons_path, ["week_start"], mode="overwrite")
-    touched = read_store(spark, lessons_path, LESSON_RAW).join(weeks, "week_start", "left_semi")
-    write_partitioned(checkpointed(L.clean_lessons(touched)), f"{base}/clean", ["week_start"], mode="overwrite")
+    # Kept before the overwrite: these rows come from the partitions that are replaced.
+    rivals = checkpointed(stored.unionByName(valid).withColumn("_row", F.monotonically_increasing_id()))
+    merged = L.first_per_key(rivals, L.KEY, ["entered_at", "entry_id"], [*L.RAW_COLUMNS, "_row"])
+    displaced = rivals.join(merged.select("_row"), "_row", "left_anti").withColumn("reason", F.lit("duplicate_key"))
+    rejects = broken.unionByName(displaced.drop("_row")).select(*REJECT_SCHEMA.fieldNames())
+    quarantine_batch(rejects, f"{base}/lesson_rejects", number)
+    write_partitioned(merged.drop("_row"), lessons_path, ["week_start"], mode="overwrite")
+    write_partitioned(L.clean_lessons(merged), f"{base}/clean", ["week_start"], mode="overwrite")
 
 
 def run_lesson_intake_stream(
@@ -68,7 +62,7 @@ def run_lesson_intake_stream(
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source_dir)
     )
-    writer = stream.writeStream.foreachBatch(lambda df, _batch_id: merge_batch(df, base)).option(
+    writer = stream.writeStream.foreachBatch(lambda df, number: merge_batch(df, base, number)).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -20,8 +20,7 @@ from cadenza.operators.lessons import first_per_key
 from cadenza.plans.invoices import REJECT_SCHEMA, STORED_LINE
 from cadenza.session import checkpointed
 from cadenza.sources.schemas import SERVICE_LINE_RAW
-from cadenza.sources.store import append_rejects, read_store, write_partitioned
-from cadenza.sources.tables import read_if_exists
+from cadenza.sources.store import quarantine_batch, read_store, write_partitioned
 
 TOTALS = T.StructType(
     [
@@ -33,36 +32,32 @@ TOTALS = T.StructType(
 )
 
 
-def merge_batch(batch: DataFrame, base: str) -> None:
-    """Merge one batch of raw lines into ``base/lines`` and refresh
-    ``base/totals`` for the weeks it touches."""
-    spark = batch.sparkSession
-    batch = checkpointed(batch.select(*SERVICE_LINE_RAW.fieldNames()))
-    judged = I.classify_lines(batch)
-    append_rejects(judged.where(F.col("reason").isNotNull()).select(*REJECT_SCHEMA.fieldNames()), f"{base}/line_rejects", ["service_id", "entered_at", "reason"])
+def merge_batch(batch: DataFrame, base: str, number: int) -> None:
+    """Merge the stream's batch ``number`` of raw lines into ``base/lines``, quarantine every line that is not or no longer stored in
+    ``base/line_rejects``, and refresh ``base/totals`` for the weeks it touches.
 
-    valid = I.stored_lines(batch).withColumn("week_start", I.monday_on_or_before("service_date"))
+    An earlier line that arrives late may move its service to another week.  A week that loses all lines keeps an empty row in both
+    tables, since replacing partitions never removes one; ``stored_lines`` and ``totals_table`` leave such rows out.
+    """
+    spark = batch.sparkSession
+    lines = checkpointed(I.normalise_lines(batch))
+    valid = lines.where("service_date is not null").withColumn("week_start", I.monday_on_or_before("service_date"))
     lines_path = f"{base}/lines"
-    stored = read_if_exists(spark, lines_path, STORED_LINE).select(*STORED_LINE.fieldNames())
+    stored = stored_lines(spark, base)
     same_ids = stored.join(valid.select("service_id"), "service_id", "left_semi")
     # materialised now: it is derived from partitions that this batch rewrites
     weeks = checkpointed(valid.select("week_start").unionByName(same_ids.select("week_start")).distinct())
-    in_weeks = stored.join(weeks, "week_start", "left_semi")
-    merged = first_per_key(
-        in_weeks.unionByName(valid.select(*STORED_LINE.fieldNames())),
-        ["service_id"],
-        ["entered_at"],
-        STORED_LINE.fieldNames(),
-    )
-    merged = checkpointed(merged)
-    repeats = judged.where(F.col("reason").isNull()).join(merged, ["service_id", "entered_at"], "left_anti")
-    append_rejects(
-        repeats.withColumn("reason", F.lit("duplicate_key")).select(*REJECT_SCHEMA.fieldNames()), f"{base}/line_rejects", ["service_id", "entered_at", "reason"]
-    )
-    write_partitioned(merged, lines_path, ["week_start"], mode="overwrite")
+    in_weeks = stored.join(weeks, "week_start", "left_semi").withColumn("service_date_text", F.date_format("service_date", "M/d/yyyy"))
+    rivals = checkpointed(in_weeks.unionByName(valid).withColumn("_row", F.monotonically_increasing_id()))
+    merged = first_per_key(rivals, ["service_id"], ["entered_at"], [*STORED_LINE.fieldNames(), "_row"])
+    displaced = rivals.join(merged.select("_row"), "_row", "left_anti").withColumn("reason", F.lit("duplicate_key"))
+    bad = lines.where("service_date is null").withColumn("reason", F.lit("bad_date"))
+    quarantine_batch(bad.unionByName(displaced, allowMissingColumns=True).select(*REJECT_SCHEMA.fieldNames()), f"{base}/line_rejects", number)
 
-    touched = read_store(spark, lines_path, STORED_LINE).join(weeks, "week_start", "left_semi")
-    totals = checkpointed(I.weekly_totals(touched).select(*TOTALS.fieldNames()))
+    kept = merged.select(*STORED_LINE.fieldNames())
+    emptied = weeks.join(kept, "week_start", "left_anti")
+    write_partitioned(kept.unionByName(emptied, allowMissingColumns=True), lines_path, ["week_start"], mode="overwrite")
+    totals = I.weekly_totals(kept).select(*TOTALS.fieldNames()).unionByName(emptied, allowMissingColumns=True)
     write_partitioned(totals, f"{base}/totals", ["week_start"], mode="overwrite")
 
 
@@ -81,13 +76,18 @@ def run_service_totals_stream(
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source_dir)
     )
-    writer = stream.writeStream.foreachBatch(lambda df, _batch_id: merge_batch(df, base)).option(
+    writer = stream.writeStream.foreachBatch(lambda df, number: merge_batch(df, base, number)).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def stored_lines(spark: SparkSession, base: str) -> DataFrame:
+    """The stored lines, one per service."""
+    return read_store(spark, f"{base}/lines", STORED_LINE, F.col("service_id").isNotNull())
+
+
 def totals_table(spark: SparkSession, base: str) -> DataFrame:
     """The weekly totals the stream maintains."""
-    return read_store(spark, f"{base}/totals", TOTALS)
+    return read_store(spark, f"{base}/totals", TOTALS, F.col("n_lines") > 0)

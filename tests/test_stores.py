@@ -3,14 +3,16 @@ finished weeks, streams resume from their checkpoint."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from cadenza.plans import lesson_store as LS
 from cadenza.plans import lessons, scores
-from cadenza.plans.invoices import append_service_lines, STORED_LINE
-from cadenza.sources.schemas import JOURNAL
+from cadenza.plans.invoices import append_service_lines, REJECT_SCHEMA, STORED_LINE
+from cadenza.sources.schemas import JOURNAL, LESSON_RAW, SERVICE_LINE_RAW
 from cadenza.sources.store import read_store
 from cadenza.sources.tables import read_table
 from cadenza.streaming import lesson_intake_stream as LIS
@@ -117,3 +119,54 @@ def test_totals_stream_restart_equals_batch(spark, small_dir, scratch):
     raw.where(F.col("service_id") > cut).coalesce(1).write.mode("append").parquet(source)
     STS.run_service_totals_stream(spark, source, base, ckpt).awaitTermination()
     assert _rows(STS.totals_table(spark, base)) == _rows(weekly_duration_totals(spark, small_dir))
+
+
+def _arrive(spark, rows, schema, folder):
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_stream_quarantines_every_row_that_is_not_stored(spark, scratch):
+    source, base, ckpt = (os.path.join(scratch, p) for p in ("in", "out", "ckpt"))
+    week, at = dt.date(2024, 1, 7), lambda day: dt.datetime(2024, 1, day)
+    row = lambda entry, name, day, material="scales": (entry, week, name, None, None, None, None, None, None, material, None, float("nan"), at(day))
+    run = lambda: LIS.run_lesson_intake_stream(spark, source, base, ckpt).awaitTermination()
+    _arrive(spark, [row(2, "Ada", 9), row(2, "Ada", 9), row(3, "Bo", 9, None)], LESSON_RAW, source)
+    run()
+    _arrive(spark, [row(1, "Ada", 8), row(4, "Ada", 9)], LESSON_RAW, source)  # an earlier row arrives late
+    run()
+    LIS.merge_batch(spark.createDataFrame([row(1, "Ada", 8), row(4, "Ada", 9)], LESSON_RAW), base, 1)  # the second batch is replayed
+    assert [r.entry_id for r in LS.stored_lessons(spark, base).collect()] == [1]
+    rejects = sorted((r.entry_id, r.reason == "duplicate_key") for r in LS.rejected_lessons(spark, base).collect())
+    assert rejects == [(2, True), (2, True), (3, False), (4, True)]
+
+
+def test_a_week_that_loses_its_last_line_has_no_total(spark, scratch):
+    source, base, ckpt = (os.path.join(scratch, p) for p in ("in", "out", "ckpt"))
+    line = lambda date, minutes, day: (7, "Hall", date, "lesson", minutes, dt.datetime(2024, 1, day))
+    for rows in ([line("1/16/2024", 30, 20)], [line("1/9/2024", 45, 10), line("13/40/2024", 1, 9)], [line("1/10/2024", 60, 9)]):
+        _arrive(spark, rows, SERVICE_LINE_RAW, source)
+        STS.run_service_totals_stream(spark, source, base, ckpt).awaitTermination()
+    assert [(r.week_start, r.total_duration) for r in STS.totals_table(spark, base).collect()] == [(dt.date(2024, 1, 8), 60)]
+    assert [r.duration for r in STS.stored_lines(spark, base).collect()] == [60]
+    rejects = read_store(spark, f"{base}/line_rejects", REJECT_SCHEMA).collect()
+    assert sorted((r.duration, r.service_date_text, r.reason) for r in rejects) == [
+        (1, "13/40/2024", "bad_date"),
+        (30, "1/16/2024", "duplicate_key"),
+        (45, "1/9/2024", "duplicate_key"),
+    ]
+
+
+def test_a_record_that_arrives_between_stop_and_restart(spark, small_dir, scratch, monkeypatch):
+    raw = read_table(spark, small_dir, "lesson_records")
+    weeks = sorted(r[0] for r in raw.select("week_start").distinct().collect())[:3]
+    raw = raw.where(F.col("week_start").isin(weeks))
+    late = raw.where("lesson_material is not null").limit(1).withColumn("name", F.lit("0 comes first")).withColumn("entry_id", F.lit(-1).cast("long"))
+    with monkeypatch.context() as stop:  # the run stops once its state tables are written
+        stop.setattr(lessons.LF, "encode_weekly", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            lessons.run_weekly(spark, raw, scratch)
+    resumed = _rows(lessons.run_weekly(spark, raw.unionByName(late), scratch))
+    assert resumed == _rows(lessons.run_weekly(spark, raw.unionByName(late), os.path.join(scratch, "fresh")))
+    ids = spark.read.parquet(os.path.join(scratch, "student_ids"))
+    assert ids.count() == ids.select("week_start", "student_id").distinct().count() == len(resumed)
+    assert spark.read.option("header", True).csv(os.path.join(scratch, "features_csv")).count() == len(resumed)
