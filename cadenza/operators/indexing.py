@@ -46,18 +46,16 @@ def global_index(df: DataFrame, order: list, out: str = "index", partitions: int
     )
 
 
-def index_within(df: DataFrame, group: list[str], order: list, out: str = "index", few_groups: bool = False) -> DataFrame:
+def index_within(df: DataFrame, group: list[str], order: list, out: str = "index") -> DataFrame:
     """Add ``out``: the 0-based position of each row within its ``group`` in ``order``.
 
     Large groups are spread over many tasks, unlike a window partitioned by
     the group: the global index is computed over ``group + order`` and each
-    group's first index is subtracted.  With ``few_groups`` (a number that the
-    caller fixes, like the names of measures) those first indexes are
-    broadcast, since a shuffle on so few keys would keep most tasks idle.
+    group's first index is subtracted.
     """
     indexed = global_index(df, [*group, *order], out="__iw_idx")
     firsts = indexed.groupBy(*group).agg(F.min("__iw_idx").alias("__iw_first"))
-    return indexed.join(F.broadcast(firsts) if few_groups else firsts, group).withColumn(out, F.col("__iw_idx") - F.col("__iw_first")).drop("__iw_idx", "__iw_first")
+    return indexed.join(firsts, group).withColumn(out, F.col("__iw_idx") - F.col("__iw_first")).drop("__iw_idx", "__iw_first")
 
 
 def ranked_within(df: DataFrame, group: str, order: list[str], out: str, total: str) -> DataFrame:
@@ -146,12 +144,31 @@ def running_sum_within(
     )
 
 
-def previous_value(df: DataFrame, group: list[str], order: list, value: str, out: str, index: str | None = None) -> DataFrame:
-    """Add ``out``: ``value`` of the previous row within ``group`` in ``order``
-    (null for the first row), through a distributed index and an equality
-    join on ``(group, index - 1)`` instead of a window over the whole group.
-    ``index`` keeps the 0-based position within the group under that name."""
-    indexed = index_within(df, group, order, out="__pv_idx")
-    prev = indexed.select(*group, (F.col("__pv_idx") + F.lit(1)).alias("__pv_idx"), F.col(value).alias(out))
-    joined = indexed.join(prev, [*group, "__pv_idx"], "left")
-    return joined.withColumnRenamed("__pv_idx", index) if index else joined.drop("__pv_idx")
+def previous_value(
+    df: DataFrame, group: list[str], order: list[str], value: str, out: str, span: float, index: str | None = None
+) -> DataFrame:
+    """Add ``out``: ``value`` of the previous row within ``group`` in ``order`` (null for the first row).
+
+    Groups are cut into slices of ``span`` units of the first, numeric order column, and each slice is a window of its own.  What
+    its first row needs to know of the rows before comes from a table with one row per slice.  So all rows are shuffled once, and a
+    group that holds most of them is spread over its slices.  ``index`` keeps the 0-based position within the group under that
+    name.
+    """
+    at = F.col(order[0]).cast("double")
+    # Slices follow each other as rows do: null first, NaN last.
+    slice_of = F.when(at.isNull(), F.lit(-(2**63))).when(F.isnan(at), F.lit(2**63 - 1)).otherwise(F.floor(at / span))
+    sliced = df.withColumn("__pv_slice", slice_of)
+    keys = [*group, "__pv_slice"]
+    slices = sliced.groupBy(*keys).agg(F.max(F.struct(*order, F.col(value).alias("__pv_value"))).alias("__pv_last"), F.count("*").alias("__pv_n"))
+    before = Window.partitionBy(*group).orderBy("__pv_slice")
+    carried = slices.select(
+        *keys,
+        F.lag("__pv_last.__pv_value").over(before).alias("__pv_carry"),
+        (F.sum("__pv_n").over(before.rowsBetween(Window.unboundedPreceding, 0)) - F.col("__pv_n")).alias("__pv_before"),
+    )
+    within = Window.partitionBy(*keys).orderBy(*order)
+    placed = sliced.withColumn("__pv_row", F.row_number().over(within)).withColumn(out, F.lag(value).over(within)).join(carried, keys)
+    placed = placed.withColumn(out, F.when(F.col("__pv_row") == 1, F.col("__pv_carry")).otherwise(F.col(out)))
+    if index:
+        placed = placed.withColumn(index, F.col("__pv_before") + F.col("__pv_row") - 1)
+    return placed.drop("__pv_slice", "__pv_carry", "__pv_before", "__pv_row")

@@ -4,7 +4,7 @@ counts and training windows.
 Notes are a long table keyed by ``note_id`` and ordered within
 ``(seq_id, track)`` by ``(start, note_id)``.  One recording may hold a large
 share of all notes, so nothing here windows over a whole recording: per-group
-minima are partial aggregates, previous rows come from a distributed index,
+minima are partial aggregates, previous rows are looked up in slices of time,
 and running sums from a segmented scan.
 """
 
@@ -26,6 +26,9 @@ PITCH_NAMES = ["C", "C#", "D", "D#", "E", "F", "F#", "G", "G#", "A", "A#", "B"]
 # Velocity given to rebuilt notes.
 DEFAULT_VELOCITY = 100
 
+# Seconds of a track that one task looks at to find previous notes.
+SLICE_SECONDS = 60.0
+
 # Divisor that brings MIDI pitch into [0, 1) for training inputs.
 PITCH_SCALE = 128.0
 
@@ -39,7 +42,7 @@ def first_track_notes(notes: DataFrame) -> DataFrame:
 def note_deltas(notes: DataFrame, index: str | None = None) -> DataFrame:
     """Add ``step`` (start minus the previous start within the track, 0 for the
     first note) and ``duration`` (end - start)."""
-    prev = previous_value(notes, TRACK, ORDER, "start", "_prev_start", index=index)
+    prev = previous_value(notes, TRACK, ORDER, "start", "_prev_start", SLICE_SECONDS, index=index)
     return prev.withColumn("step", F.coalesce(F.col("start") - F.col("_prev_start"), F.lit(0.0))).withColumn(
         "duration", F.col("end") - F.col("start")
     ).drop("_prev_start")

@@ -7,6 +7,8 @@ only small summaries cross the shuffle.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -85,32 +87,62 @@ def stack_measures(df: DataFrame, measures: list[str], keep: list[str] | None =
     return df.select(*keep, F.explode(F.array(*entries)).alias("_m")).select(*keep, "_m.measure", "_m.value")
 
 
-def exact_percentile(df: DataFrame, measures: list[str], q: float, tiebreak: str) -> DataFrame:
+def exact_percentile(df: DataFrame, measures: list[str], q: float, bins: int = 4096) -> DataFrame:
     """``measure, cutoff``: the ``q`` quantile of each measure with linear
-    interpolation between the two nearest ranks (nulls ignored).
+    interpolation between the two nearest ranks (nulls and NaN ignored).
 
-    Values are ranked by a distributed sort (range partitioning), not
-    gathered into one task per measure; ``tiebreak`` makes the order unique.
+    No value is sorted.  Values are counted in equal bins, then those of the bin that holds the wanted rank are counted in
+    finer bins, until a bin has a single value: a few passes, each a partial aggregate.  The driver sees ``bins`` counts per measure.
     """
-    from cadenza.operators.indexing import index_within
-
-    long = stack_measures(df, measures, keep=[tiebreak]).where(F.col("value").isNotNull())
-    ranked = index_within(long, ["measure"], ["value", tiebreak], out="_r", few_groups=True)
-    counts = long.groupBy("measure").agg(F.count(F.lit(1)).alias("_n"))
-    h = F.lit(q) * (F.col("_n") - F.lit(1))
-    picked = (
-        ranked.join(F.broadcast(counts), "measure")
-        .withColumn("_h", h)
-        .where((F.col("_r") == F.floor("_h")) | (F.col("_r") == F.ceil("_h")))
-        .groupBy("measure")
-        .agg(
-            F.first("_h").alias("_h"),
-            F.max(F.when(F.col("_r") == F.floor("_h"), F.col("value"))).alias("_lo"),
-            F.max(F.when(F.col("_r") == F.ceil("_h"), F.col("value"))).alias("_hi"),
-        )
-    )
-    frac = F.col("_h") - F.floor("_h")
-    return picked.select("measure", (F.col("_lo") + frac * (F.col("_hi") - F.col("_lo"))).alias("cutoff"))
+    values = stack_measures(df, measures).where(F.col("value").isNotNull() & ~F.isnan("value")).persist()
+    try:
+        ranges = {
+            row.measure: _Range(row.lo, row.hi, row.n, int(q * (row.n - 1)))
+            for row in values.groupBy("measure").agg(F.min("value").alias("lo"), F.max("value").alias("hi"), F.count("*").alias("n")).collect()
+        }
+        fractions = {measure: q * (r.n - 1) % 1 for measure, r in ranges.items()}
+        while open_ranges := {measure: r for measure, r in ranges.items() if r.lo < r.hi}:
+            bin_of = F.lit(None).cast("long")
+            for measure, r in open_ranges.items():
+                inside = (F.col("measure") == measure) & F.col("value").between(r.lo, r.hi)
+                # Halves, so that the width of a range is never infinite.
+                share = (F.col("value") / 2 - r.lo / 2) / (r.hi / 2 - r.lo / 2)
+                bin_of = F.when(inside, F.floor(share * bins)).otherwise(bin_of)
+            binned = values.withColumn("bin", bin_of).where("bin is not null").groupBy("measure", "bin")
+            counts = binned.agg(F.min("value").alias("lo"), F.max("value").alias("hi"), F.count("*").alias("n")).orderBy("measure", "bin").collect()
+            for measure, r in open_ranges.items():
+                r.narrow([(row.lo, row.hi, row.n) for row in counts if row.measure == measure])
+    finally:
+        values.unpersist()
+    cutoffs = [(measure, r.lo + fractions[measure] * (r.following() - r.lo)) for measure, r in ranges.items()]
+    return df.sparkSession.createDataFrame(cutoffs, "measure string, cutoff double")
+
+
+@dataclass
+class _Range:
+    """The ``n`` values from ``lo`` to ``hi``, among them that of the wanted ``rank``, counted from the first one in the range."""
+
+    lo: float
+    hi: float
+    n: int
+    rank: int
+    #: The smallest value beyond the range, if any.
+    above: float | None = None
+
+    def narrow(self, bins: list[tuple[float, float, int]]) -> None:
+        """Go on with the bin (its least and largest value and its count) that holds the rank."""
+        for (lo, hi, n), following in zip(bins, [*bins[1:], None]):
+            if self.rank < n:
+                self.lo, self.hi, self.n = lo, hi, n
+                self.above = following[0] if following else self.above
+                if self.rank == n - 1:
+                    self.lo, self.n, self.rank = hi, 1, 0
+                return
+            self.rank -= n
+
+    def following(self) -> float:
+        """The value at the next rank, once the range is down to one value; that value itself if there is none."""
+        return self.lo if self.rank + 1 < self.n or self.above is None else self.above
 
 
 def approx_percentile(df: DataFrame, measures: list[str], q: float, relative_error: float = 0.001) -> DataFrame:

@@ -160,7 +160,7 @@ def head_notes(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 
 def percentile_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact 97.5th percentiles of step and duration."""
-    return S.exact_percentile(_deltas(spark, data_dir), ["step", "duration"], CUTOFF_Q, "note_id")
+    return S.exact_percentile(_deltas(spark, data_dir), ["step", "duration"], CUTOFF_Q)
 
 
 def approx_note_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +172,7 @@ def approx_note_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
 def trimmed_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts in 20 equal bins of pitch, and of step and duration up to their cutoffs."""
     deltas = _deltas(spark, data_dir)
-    cutoffs = S.exact_percentile(deltas, ["step", "duration"], CUTOFF_Q, "note_id")
+    cutoffs = S.exact_percentile(deltas, ["step", "duration"], CUTOFF_Q)
     pitch_bounds = deltas.agg(F.lit("pitch").alias("measure"), F.min("pitch").cast("double").alias("lo"), F.max("pitch").cast("double").alias("hi"))
     bounds = pitch_bounds.unionByName(cutoffs.select("measure", F.lit(0.0).alias("lo"), F.col("cutoff").alias("hi")))
     values = S.stack_measures(deltas, ["pitch", "step", "duration"])
