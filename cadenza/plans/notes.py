@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cadenza.operators import notes as N
 from cadenza.operators import stats as S
 from cadenza.operators.sequences import sliding_windows
-from cadenza.session import run_dir
+from cadenza.session import checkpointed, run_dir
 from cadenza.sources.tables import read_table
 
 WINDOW = 50
@@ -184,25 +184,39 @@ def dataset_split(spark: SparkSession, data_dir: str, seed: int = SEED, train_sh
     return _recordings(spark, data_dir).select("seq_id", N.assign_split("seq_id", seed, train_share).alias("split"))
 
 
-def event_windows(spark: SparkSession, data_dir: str, length: int = WINDOW) -> DataFrame:
-    """Windows of ``length`` scaled first-track notes per recording, labelled
-    with the next note's pitch, step and duration."""
-    rows = N.training_rows(_notes(spark, data_dir))
-    labelled = rows.withColumn("_label", F.struct("pitch", "step", "duration"))
-    windows = sliding_windows(labelled.select("seq_id", "pos", "x", "_label"), ["seq_id"], "pos", "x", length)
+def _label_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-track notes in order as ``seq_id, pos, x`` and the ``label`` they are to a window before them."""
+    return N.training_rows(_notes(spark, data_dir)).select("seq_id", "pos", "x", F.struct("pitch", "step", "duration").alias("label"))
+
+
+def _event_windows(rows: DataFrame, length: int) -> DataFrame:
+    windows = sliding_windows(rows, ["seq_id"], "pos", "x", length)
     return windows.select(
         "seq_id",
         "start_pos",
         "inputs",
-        F.col("_label.pitch").cast("int").alias("label_pitch"),
-        F.col("_label.step").alias("label_step"),
-        F.col("_label.duration").alias("label_duration"),
+        F.col("label.pitch").cast("int").alias("label_pitch"),
+        F.col("label.step").alias("label_step"),
+        F.col("label.duration").alias("label_duration"),
+        *(c for c in windows.columns if c == "batch_id"),
     )
 
 
+def event_windows(spark: SparkSession, data_dir: str, length: int = WINDOW) -> DataFrame:
+    """Windows of ``length`` scaled first-track notes per recording, labelled
+    with the next note's pitch, step and duration."""
+    return _event_windows(_label_rows(spark, data_dir), length)
+
+
 def event_sequence_prep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training windows of 50 notes, shuffled into batches of 64 and written."""
+    """Training windows of 50 notes, shuffled into batches of 64 and written.
+
+    Only the keys are shuffled into batches.  Each label row then brings its batch along, so a window is written where it is
+    made.
+    """
     path = f"{run_dir(spark, 'event_sequence_prep')}/windows"
-    windows = N.shuffled_batches(event_windows(spark, data_dir), ["seq_id", "start_pos"], SEED, BATCH)
-    windows.write.mode("overwrite").parquet(path)
+    rows = checkpointed(_label_rows(spark, data_dir))
+    keys = rows.where(F.col("pos") >= WINDOW).select("seq_id", (F.col("pos") - WINDOW).alias("start_pos"))
+    batches = N.shuffled_batches(keys, ["seq_id", "start_pos"], SEED, BATCH).withColumn("pos", F.col("start_pos") + WINDOW).drop("start_pos")
+    _event_windows(rows.join(batches, ["seq_id", "pos"], "left"), WINDOW).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -91,8 +91,9 @@ def spread(df, *keys):
     For rows whose processing costs far more than their bytes suggest
     (tensors that grow when rendered, model training tables), partitions
     sized from the input would leave most cores idle.  An explicit partition
-    count, twice the default parallelism, is kept as it is by adaptive
-    execution.
+    count is kept as it is by adaptive execution: twice the default parallelism, or the
+    session's number of shuffle partitions, which grows with the data, if that is more.
     """
-    n = max(2 * df.sparkSession.sparkContext.defaultParallelism, 2)
+    spark = df.sparkSession
+    n = max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return df.repartition(n, *keys) if keys else df.repartition(n)
