@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from cadenza.operators import invoices as I
 from cadenza.session import run_dir
-from cadenza.sources.store import append_new, append_rejects, read_store, write_partitioned
+from cadenza.sources.store import append_new, append_rejects, read_store, stored_near, write_partitioned
 from cadenza.sources.tables import read_table
 
 STORED_LINE = T.StructType(
@@ -145,9 +145,8 @@ def append_service_lines(raw: DataFrame, base: str) -> None:
     rejected lines, with their reason, go to ``base/line_rejects``.  Lines
     whose service_id an earlier batch stored are rejected as duplicates; a
     rerun of the same batch adds nothing."""
-    spark = raw.sparkSession
     path = f"{base}/lines"
-    existing = read_store(spark, path, STORED_LINE).select("service_id", F.col("entered_at").alias("_stored_at"))
+    existing = stored_near(raw, path, ["service_id"], STORED_LINE, ["week_start"]).select("service_id", F.col("entered_at").alias("_stored_at"))
     batch_rejects = I.classify_lines(raw).where(F.col("reason").isNotNull())
     candidates = I.stored_lines(raw)
     late = (

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from cadenza.operators import lessons as L
 from cadenza.sources.schemas import LESSON_CLEAN, LESSON_RAW
-from cadenza.sources.store import append_new, append_rejects, read_store, write_partitioned
+from cadenza.sources.store import append_new, append_rejects, read_store, stored_near, write_partitioned
 from cadenza.sources.tables import read_if_exists
 
 REJECT_SCHEMA = T.StructType([*LESSON_RAW.fields, T.StructField("reason", T.StringType())])
@@ -34,9 +34,8 @@ def append_lessons(raw: DataFrame, base: str) -> None:
     an earlier batch already stored.  Rerunning the same batch adds nothing
     to either table.
     """
-    spark = raw.sparkSession
     lessons_path = f"{base}/lessons"
-    existing = read_store(spark, lessons_path, LESSON_RAW).select(*L.KEY, F.col("entry_id").alias("_stored_id"))
+    existing = stored_near(raw, lessons_path, L.KEY, LESSON_RAW, ["week_start"]).select(*L.KEY, F.col("entry_id").alias("_stored_id"))
     candidates = L.first_valid_lessons(raw)
     late_duplicates = (
         candidates.join(existing, L.KEY)

@@ -1,8 +1,9 @@
 """Keyed, partitioned Parquet stores that jobs append to.
 
 An append first removes keys the store already holds (a left anti join), so a rerun
-or a restart after a stop adds nothing twice.  Only a batch with a literal
-filter on the partition column keeps that join from reading the keys of the whole store.  Writes go through a rebalance
+or a restart after a stop adds nothing twice.  That join reads only the part of the store that the batch can meet: the
+partitions it has rows for, where the partition column belongs to the key, and otherwise the files whose keys lie in
+its range.  Writes go through a rebalance
 on the partition column: adaptive execution then splits a hot period over
 several tasks and packs small periods together, instead of one file per
 task and period.
@@ -39,12 +40,30 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str], mode: s
     )
 
 
+def stored_near(batch: DataFrame, path: str, key: list[str], schema, partition_by: list[str]) -> DataFrame:
+    """The stored rows that may share a ``key`` with the batch, read from as few files as its keys allow.
+
+    Periods are few, so those of the batch become a literal filter that Spark applies before it lists files.  A range of keys is
+    compared with the statistics that every Parquet file holds of its columns.
+    """
+    store = read_store(batch.sparkSession, path, schema)
+    near = F.lit(True)
+    for column in key:
+        if column in partition_by:
+            found = [row[0] for row in batch.select(column).distinct().collect()]
+            near &= F.col(column).isin([value for value in found if value is not None]) | (F.col(column).isNull() if None in found else F.lit(False))
+        elif schema[column].dataType.typeName() == "long":
+            low, high = batch.agg(F.min(column), F.max(column)).first()
+            near &= F.col(column).between(low, high) if low is not None else F.lit(False)
+    return store.where(near)
+
+
 def append_new(batch: DataFrame, path: str, key: list[str], schema, partition_by: list[str]) -> None:
     """Append the rows of ``batch`` whose ``key`` the store does not hold yet.
 
     ``batch`` must already hold one row per key.
     """
-    stored = read_store(batch.sparkSession, path, schema).select(*key)
+    stored = stored_near(batch, path, key, schema, partition_by).select(*key)
     fresh = batch.join(stored, key, "left_anti").select(*schema.fieldNames())
     write_partitioned(fresh, path, partition_by)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from cadenza.plans import lesson_store as LS
 from cadenza.plans import lessons, scores
 from cadenza.plans.invoices import append_service_lines, REJECT_SCHEMA, STORED_LINE
 from cadenza.sources.schemas import JOURNAL, LESSON_RAW, SERVICE_LINE_RAW
-from cadenza.sources.store import read_store
+from cadenza.sources.store import append_new, read_store, stored_near
 from cadenza.sources.tables import read_table
 from cadenza.streaming import lesson_intake_stream as LIS
 from cadenza.streaming import service_totals_stream as STS
@@ -170,3 +171,20 @@ def test_a_record_that_arrives_between_stop_and_restart(spark, small_dir, scratc
     ids = spark.read.parquet(os.path.join(scratch, "student_ids"))
     assert ids.count() == ids.select("week_start", "student_id").distinct().count() == len(resumed)
     assert spark.read.option("header", True).csv(os.path.join(scratch, "features_csv")).count() == len(resumed)
+
+
+def test_an_append_reads_only_the_files_that_its_batch_can_meet(spark, scratch):
+    line = lambda i, day: (i, "Hall", dt.date(2024, 1, day), "lesson", 30, dt.datetime(2024, 1, day), dt.date(2024, 1, day))
+    for first, day in ((0, 1), (1000, 8), (2000, 15)):  # three batches, each with a week and a range of ids of its own
+        append_new(spark.createDataFrame([line(first + i, day) for i in range(50)], STORED_LINE).coalesce(1), scratch, ["service_id"], STORED_LINE, ["week_start"])
+    files = lambda df: {r[0] for r in df.select(F.input_file_name()).distinct().collect()}
+    near = lambda rows, key: stored_near(spark.createDataFrame(rows, STORED_LINE), scratch, key, STORED_LINE, ["week_start"])
+    assert len(files(near([line(0, 1), line(2000, 15)], ["week_start", "service_id"]))) == 2
+    plan = near([line(0, 1), line(9, 8)], ["week_start", "account"])._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[.*week_start", plan)
+    assert len(files(near([line(1010, 22), line(1020, 1)], ["service_id"]))) == 1
+    assert near([line(1010, 22), line(1020, 1)], ["service_id"]).count() == 11
+    assert near([], ["week_start", "service_id"]).count() == 0
+    # An id that comes back in another week is still found.
+    append_new(spark.createDataFrame([line(1010, 22), line(3000, 22)], STORED_LINE), scratch, ["service_id"], STORED_LINE, ["week_start"])
+    assert read_store(spark, scratch, STORED_LINE).count() == 151
