@@ -29,9 +29,10 @@ def _from_planes(data: pa.Scalar, kind) -> np.ndarray:
 
 
 class Pile:
-    """Postings on their way to ``blocks`` index blocks."""
+    """Postings on their way to ``blocks`` index blocks, sent off once there are more than ``most``."""
 
-    def __init__(self, blocks: int):
+    def __init__(self, blocks: int, most: int = PILE):
+        self.most = most
         self.edges = np.array([(b << 64) // blocks for b in range(blocks)], dtype=np.uint64)
         self._clear()
 
@@ -50,7 +51,7 @@ class Pile:
 
     def full(self) -> Iterator[pa.RecordBatch]:
         """What there is, once it is enough to send."""
-        if self.held > PILE or len(self.ids) == 65_535:
+        if self.held > self.most or len(self.ids) == 65_535:
             yield from self.rest()
 
     def rest(self) -> Iterator[pa.RecordBatch]:

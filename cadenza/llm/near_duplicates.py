@@ -11,7 +11,7 @@ either, and two elements if one more is looked at.  The join treats sets by thei
 The size at which lists become cheaper than pairs is computed from the sizes at hand.
 
 Lists of near copies would yield all pairs of a group many times over.  So each list first links its members
-to one of them.  Once these links have formed components, members still apart are linked to the most similar member of
+to one of them, the one that is in most lists: a copy with few changes, which the others are likely to link with.  Once these links have formed components, members still apart are linked to the most similar member of
 another component, and only what is apart after that is compared in full; all others are known to be connected.
 """
 
@@ -34,7 +34,9 @@ SHARE = 75
 #: What it costs to scan a list entry, compared with writing one.
 SCAN_COST = 2.0
 #: Postings of one index block, about.
-BLOCK_POSTINGS = 2_000_000
+BLOCK_POSTINGS = 1_000_000
+#: Elements that a task gathers before it counts or sends them.
+PILE = 1_000_000
 #: Frequent shingles that are broadcast to order the others before them, at most, and how often a pile of documents must hold one.
 MOST_FREQUENT = 1_000_000
 OFTEN = 4
@@ -113,7 +115,7 @@ def _count_often(batches):
                 seen.add(key)
                 pile.append(shingles)
                 held += len(shingles)
-        if held > 3_000_000:
+        if held > PILE:
             yield often()
             seen, pile, held = set(), [], 0
     if held:
@@ -158,7 +160,7 @@ def set_postings(shingles: np.ndarray, frequent: np.ndarray, ranks: np.ndarray,
 def _enter(shared, blocks: int):
     def enter(batches):
         frequent, ranks, boundary = shared.value
-        pile, seen = Pile(blocks), set()
+        pile, seen = Pile(blocks, PILE), set()
         for batch in text_slices(batches):
             for shingles in shingle_sets(batch.column("text")):
                 if len(shingles) and (key := set_key(shingles)) not in seen:
@@ -187,6 +189,16 @@ def _lists(table: pa.Table) -> pa.Table:
     return pa.table([pa.array([np.frombuffer(m, np.int64) for m in members], pa.list_(pa.int64()))], ["members"])
 
 
+def _stars(lists: DataFrame) -> DataFrame:
+    """Each list's members as pairs with its centre, the member that most lists have: ``key_a``, the centre, and ``key_b``."""
+    members = checkpointed(lists.select(F.xxhash64("members").alias("list"), F.explode("members").alias("set_key")))
+    lists_of = members.groupBy("set_key").agg(F.count("*").alias("lists"))
+    centres = members.join(lists_of, "set_key").groupBy("list").agg(F.max(F.struct("lists", "set_key")).alias("centre"))
+    # A list has one row here, however long it is.
+    stars = lists.withColumn("list", F.xxhash64("members")).join(centres, "list")
+    return stars.select(F.col("centre.set_key").alias("key_a"), F.explode("members").alias("key_b")).where("key_a != key_b").distinct()
+
+
 def _plausible(batches):
     for batch in batches:
         columns = [batch.column(c).to_pylist() for c in ("n_a", "bits_a", "n_b", "bits_b")]
@@ -328,8 +340,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     packed = docs.mapInArrow(_enter(shared, max(1, math.ceil(postings / BLOCK_POSTINGS))), PACKED)
     lists = checkpointed(packed.groupBy("block").applyInArrow(_lists, "members array<long>").distinct())
     side = lambda name: nodes.select(F.col("set_key").alias(f"key_{name}"), F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("bits").alias(f"bits_{name}"))
-    stars = lists.select(F.get("members", F.lit(0)).alias("key_a"), F.explode(F.slice("members", 2, F.size("members"))).alias("key_b")).distinct()
-    pairs = stars.join(side("a"), "key_a").join(side("b"), "key_b").select("a", "n_a", "bits_a", "b", "n_b", "bits_b").mapInArrow(_plausible, "a long, b long")
+    pairs = _stars(lists).join(side("a"), "key_a").join(side("b"), "key_b").select("a", "n_a", "bits_a", "b", "n_b", "bits_b").mapInArrow(_plausible, "a long, b long")
     tested = checkpointed(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     links = _verified(tested, docs)
     known = connected_components(links)
