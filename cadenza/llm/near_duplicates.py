@@ -11,8 +11,9 @@ either, and two elements if one more is looked at.  The join treats sets by thei
 The size at which lists become cheaper than pairs is computed from the sizes at hand.
 
 Lists of near copies would yield all pairs of a group many times over.  So each list first links its members
-to one of them, the one that is in most lists: a copy with few changes, which the others are likely to link with.  Once these links have formed components, members still apart are linked to the most similar member of
-another component, and only what is apart after that is compared in full; all others are known to be connected.
+to one of them, the one that is in most lists: a copy with few changes, which the others are likely to link with.
+Once these links have formed components, only members of different ones are compared in full, each two of them in the first
+list that both are in; all others are known to be connected.
 """
 
 from __future__ import annotations
@@ -191,12 +192,13 @@ def _lists(table: pa.Table) -> pa.Table:
 
 def _stars(lists: DataFrame) -> DataFrame:
     """Each list's members as pairs with its centre, the member that most lists have: ``key_a``, the centre, and ``key_b``."""
-    members = checkpointed(lists.select(F.xxhash64("members").alias("list"), F.explode("members").alias("set_key")))
+    pairs, longer = lists.where(F.size("members") == 2), lists.where(F.size("members") > 2).withColumn("list", F.xxhash64("members"))
+    members = longer.select("list", F.explode("members").alias("set_key"))
     lists_of = members.groupBy("set_key").agg(F.count("*").alias("lists"))
     centres = members.join(lists_of, "set_key").groupBy("list").agg(F.max(F.struct("lists", "set_key")).alias("centre"))
     # A list has one row here, however long it is.
-    stars = lists.withColumn("list", F.xxhash64("members")).join(centres, "list")
-    return stars.select(F.col("centre.set_key").alias("key_a"), F.explode("members").alias("key_b")).where("key_a != key_b").distinct()
+    stars = longer.join(centres, "list").select(F.col("centre.set_key").alias("key_a"), F.explode("members").alias("key_b")).where("key_a != key_b")
+    return pairs.select(F.get("members", F.lit(0)).alias("key_a"), F.get("members", F.lit(1)).alias("key_b")).union(stars).distinct()
 
 
 def _plausible(batches):
@@ -232,39 +234,28 @@ def _bit_table(rows: list[bytes], width: int) -> np.ndarray:
     return table.astype(np.float32)
 
 
-def _compare_across(nearest: bool):
-    """Pairs of two chunks' members from different components that may link: all, or each member's most similar one."""
-    def compare(table: pa.Table) -> pa.Table:
-        ids, sizes, component = (table.column(c).to_numpy() for c in ("id", "n", "component"))
-        first, second = (np.flatnonzero(table.column(c).to_numpy()) for c in ("in_low", "in_high"))
-        bits = table.column("bits").to_pylist()
-        widths, found = np.array([8 * len(b) for b in bits]), [np.zeros((0, 3), np.int64)]
-        for width_a in np.unique(widths[first]):
-            for width_b in np.unique(widths[second]):
-                width = int(min(width_a, width_b))
-                if max(width_a, width_b) > 2 * width:
-                    continue
-                left, right = first[widths[first] == width_a], second[widths[second] == width_b]
-                folded = _bit_table([bits[i] for i in right], width)
-                for at in range(0, len(left), 512):
-                    part = left[at : at + 512]
-                    rows = _bit_table([bits[i] for i in part], width)
-                    differing = rows.sum(1)[:, None] + folded.sum(1) - 2 * (rows @ folded.T)
-                    total, low = sizes[part][:, None] + sizes[right], np.minimum(sizes[part][:, None], sizes[right])
-                    fits = ((100 + SHARE) * differing <= (100 - SHARE) * total) & (100 * low >= SHARE * (total - low)) & (component[part][:, None] != component[right])
-                    i, j = np.nonzero(fits)
-                    if nearest and len(i):
-                        distance = np.where(fits, differing, np.inf)
-                        one, other = np.unique(i), np.unique(j)
-                        closest = distance[:, other].argmin(0)
-                        found.append(np.column_stack([ids[right[other]], ids[part[closest]], differing[closest, other].astype(np.int64)]))
-                        i, j = one, distance[one].argmin(1)
-                    found.append(np.column_stack([ids[part[i]], ids[right[j]], differing[i, j].astype(np.int64)]))
-        pairs = np.concatenate(found)
-        lists = pa.array(np.full(len(pairs), table.column("list")[0].as_py()), pa.int64())
-        return pa.table([lists, *(pa.array(pairs[:, k], pa.int64()) for k in range(3))], ["list", "a", "b", "differing"])
-
-    return compare
+def _compare_across(table: pa.Table) -> pa.Table:
+    """Pairs of two chunks' members from different components that may link, each in the first list that both are in."""
+    ids, sizes, component = (table.column(c).to_numpy() for c in ("id", "n", "component"))
+    first, second = (np.flatnonzero(table.column(c).to_numpy()) for c in ("in_low", "in_high"))
+    bits, earlier = table.column("bits").to_pylist(), [set(lists) for lists in table.column("earlier").to_pylist()]
+    widths, found = np.array([8 * len(b) for b in bits]), []
+    for width_a in np.unique(widths[first]):
+        for width_b in np.unique(widths[second]):
+            width = int(min(width_a, width_b))
+            if max(width_a, width_b) > 2 * width:
+                continue
+            left, right = first[widths[first] == width_a], second[widths[second] == width_b]
+            folded = _bit_table([bits[i] for i in right], width)
+            for at in range(0, len(left), 512):
+                part = left[at : at + 512]
+                rows = _bit_table([bits[i] for i in part], width)
+                differing = rows.sum(1)[:, None] + folded.sum(1) - 2 * (rows @ folded.T)
+                total, low = sizes[part][:, None] + sizes[right], np.minimum(sizes[part][:, None], sizes[right])
+                fits = ((100 + SHARE) * differing <= (100 - SHARE) * total) & (100 * low >= SHARE * (total - low)) & (component[part][:, None] != component[right])
+                i, j = np.nonzero(fits)
+                found += [(ids[a], ids[b]) for a, b in zip(part[i], right[j]) if earlier[a].isdisjoint(earlier[b])]
+    return pa.table([pa.array([pair[k] for pair in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
 
 def _in_chunk_pairs(members: DataFrame) -> DataFrame:
@@ -292,10 +283,10 @@ def _in_chunk_pairs(members: DataFrame) -> DataFrame:
     meets = (F.col("m.list") == F.col("p.list")) & ~(F.col("chunk.large") & F.col("partner.large") & (F.col("chunk.component") == F.col("partner.component")))
     met = placed.alias("m").join(F.broadcast(partners).alias("p"), meets, "left").select("m.*", F.coalesce("partner", "chunk").alias("partner"))
     dealt = met.withColumn("low", F.least("chunk", "partner")).withColumn("high", F.greatest("chunk", "partner"))
-    return dealt.select("list", "low", "high", (F.col("chunk") == F.col("low")).alias("in_low"), (F.col("chunk") == F.col("high")).alias("in_high"), "id", "n", "bits", "component")
+    return dealt.select("list", "low", "high", (F.col("chunk") == F.col("low")).alias("in_low"), (F.col("chunk") == F.col("high")).alias("in_high"), "id", "n", "bits", "component", "earlier")
 
 
-def _pairs_across(lists: DataFrame, nodes: DataFrame, known: DataFrame, nearest: bool) -> DataFrame:
+def _pairs_across(lists: DataFrame, nodes: DataFrame, known: DataFrame) -> DataFrame:
     """What is left to compare in lists whose members are not all connected yet."""
     labels = nodes.join(known, "id", "left").select("set_key", "id", "n", "bits", F.coalesce("component", "id").alias("component"))
     members = (
@@ -303,10 +294,9 @@ def _pairs_across(lists: DataFrame, nodes: DataFrame, known: DataFrame, nearest:
         .join(labels.select("set_key", "component"), "set_key")
     )
     open_lists = members.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("list")
-    apart = members.join(open_lists, "list").drop("component").join(labels, "set_key")
-    pairs = _in_chunk_pairs(apart).groupBy("list", "low", "high").applyInArrow(_compare_across(nearest), "list long, a long, b long, differing long")
-    if nearest:
-        pairs = pairs.groupBy("list", "a").agg(F.min(F.struct("differing", "b")).alias("best")).select("a", "best.b")
+    lists_of = members.join(open_lists, "list").groupBy("set_key").agg(F.sort_array(F.collect_list("list")).alias("lists"))
+    apart = lists_of.join(labels, "set_key").select("*", F.posexplode("lists").alias("at", "list")).withColumn("earlier", F.slice("lists", F.lit(1), F.col("at")))
+    pairs = _in_chunk_pairs(apart.drop("set_key", "lists", "at")).groupBy("list", "low", "high").applyInArrow(_compare_across, "a long, b long")
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -344,11 +334,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     tested = checkpointed(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     links = _verified(tested, docs)
     known = connected_components(links)
-    for nearest in (True, False):
-        more = checkpointed(_pairs_across(lists, nodes, known, nearest).join(tested, ["a", "b"], "left_anti"))
-        if not more.isEmpty():
-            tested, links = tested.union(more), links.union(_verified(more, docs))
-            known = connected_components(links)
+    more = checkpointed(_pairs_across(lists, nodes, known).join(tested, ["a", "b"], "left_anti"))
+    if not more.isEmpty():
+        known = connected_components(links.union(_verified(more, docs)))
 
     of_set = nodes.join(known, "id", "left").select("set_key", F.coalesce("component", "id").alias("component_id"))
     return sets.join(of_set, "set_key", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
