@@ -12,8 +12,8 @@ The size at which lists become cheaper than pairs is computed from the sizes at
 
 Lists of near copies would yield all pairs of a group many times over.  So each list first links its members
 to one of them, the one that is in most lists: a copy with few changes, which the others are likely to link with.
-Once these links have formed components, only members of different ones are compared in full, each two of them in the first
-list that both are in; all others are known to be connected.
+Once these links have formed components, only members of different ones are compared in full, and hardly any two of
+them in more than one list; all others are known to be connected.
 """
 
 from __future__ import annotations
@@ -44,6 +44,8 @@ OFTEN = 4
 #: Bytes of a chunk of list members that are compared in one task, about, and what a member counts besides its bitmap.
 CHUNK_BYTES = 1 << 20
 MEMBER_BYTES = 128
+#: Earlier lists that a member knows of, to leave out pairs which met there; pairs that first met in a later one may come twice.
+FIRST_LISTS = 8
 #: Document ids that are broadcast, at most, to read only the texts of candidates.
 MOST_BROADCAST = 4_000_000
 
@@ -235,7 +237,7 @@ def _bit_table(rows: list[bytes], width: int) -> np.ndarray:
 
 
 def _compare_across(table: pa.Table) -> pa.Table:
-    """Pairs of two chunks' members from different components that may link, each in the first list that both are in."""
+    """Pairs of two chunks' members from different components that may link, unless they met in an earlier list."""
     ids, sizes, component = (table.column(c).to_numpy() for c in ("id", "n", "component"))
     first, second = (np.flatnonzero(table.column(c).to_numpy()) for c in ("in_low", "in_high"))
     bits, earlier = table.column("bits").to_pylist(), [set(lists) for lists in table.column("earlier").to_pylist()]
@@ -295,7 +297,7 @@ def _pairs_across(lists: DataFrame, nodes: DataFrame, known: DataFrame) -> DataF
     )
     open_lists = members.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("list")
     lists_of = members.join(open_lists, "list").groupBy("set_key").agg(F.sort_array(F.collect_list("list")).alias("lists"))
-    apart = lists_of.join(labels, "set_key").select("*", F.posexplode("lists").alias("at", "list")).withColumn("earlier", F.slice("lists", F.lit(1), F.col("at")))
+    apart = lists_of.join(labels, "set_key").select("*", F.posexplode("lists").alias("at", "list")).withColumn("earlier", F.slice("lists", F.lit(1), F.least("at", F.lit(FIRST_LISTS))))
     pairs = _in_chunk_pairs(apart.drop("set_key", "lists", "at")).groupBy("list", "low", "high").applyInArrow(_compare_across, "a long, b long")
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
