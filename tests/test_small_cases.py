@@ -146,7 +146,7 @@ def test_calendar_helpers(spark):
 
 def test_exact_percentile_interpolates(spark):
     df = spark.createDataFrame([(i, float(v)) for i, v in enumerate([1, 2, 3, 10])], "id long, x double")
-    row = S.exact_percentile(df, ["x"], 0.975, "id").first()
+    row = S.exact_percentile(df, ["x"], 0.975).first()
     assert row.cutoff == pytest.approx(9.475)
 
 
