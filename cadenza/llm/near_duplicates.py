@@ -341,13 +341,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         known = connected_components(links.union(_verified(more, docs)))
 
     of_set = nodes.join(known, "id", "left").select("set_key", F.coalesce("component", "id").alias("component_id"))
-    return sets.join(of_set, "set_key", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
+    return sets.join(of_set, "set_key", "left").select("doc_id", "n_shingles", component.alias("component_id"))
 
 
 def keep_one_each(docs: DataFrame) -> DataFrame:
-    """The documents without those that are near duplicates of one with a smaller id."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """The documents without those that are near duplicates of one with a smaller id.  Rows without an id stay, as do all that repeat a kept one."""
+    copies = near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
