@@ -2,7 +2,7 @@
 
 A corpus has far more (hash, document) postings than Spark should carry as rows.  Here the postings of
 a few thousand documents travel as one row per index block: sorted hashes, each with the number of its document
-in a short list.  A posting's block follows from a uniform hash, its own or another that equal keys share, so
+in a short list.  A posting's block follows from its hash, which is uniform, so
 blocks fill evenly, and there are as many as the corpus needs.
 """
 
@@ -14,16 +14,15 @@ import numpy as np
 import pyarrow as pa
 
 PACKED = "block int, docs binary, keys binary, owners binary"
-#: Postings that a task gathers before it sends them off.
-PILE = 3_000_000
 
 
-def _planes(values: np.ndarray) -> bytes:
+def planes(values: np.ndarray) -> bytes:
     """Bytes of equal weight side by side: the high ones of sorted hashes hardly change, and compress."""
     return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
 
 
-def _from_planes(data: pa.Scalar, kind) -> np.ndarray:
+def from_planes(data: pa.Scalar, kind) -> np.ndarray:
+    """The values that ``planes`` took apart."""
     raw = np.frombuffer(data.as_buffer(), np.uint8)
     return np.ascontiguousarray(raw.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
@@ -31,22 +30,20 @@ def _from_planes(data: pa.Scalar, kind) -> np.ndarray:
 class Pile:
     """Postings on their way to ``blocks`` index blocks, sent off once there are more than ``most``."""
 
-    def __init__(self, blocks: int, most: int = PILE):
+    def __init__(self, blocks: int, most: int):
         self.most = most
-        self.edges = np.array([(b << 64) // blocks for b in range(blocks)], dtype=np.uint64)
+        self.n_blocks = blocks
         self._clear()
 
     def _clear(self) -> None:
         self.ids: list[int] = []
         self.keys: list[np.ndarray] = []
-        self.blocks: list[np.ndarray] = []
         self.held = 0
 
-    def add(self, doc: int, keys: np.ndarray, places: np.ndarray | None = None) -> None:
-        """Post ``doc`` under every one of ``keys``, in the blocks where ``places`` fall, or the keys themselves."""
+    def add(self, doc: int, keys: np.ndarray) -> None:
+        """Post ``doc`` under every one of ``keys``."""
         self.ids.append(doc)
         self.keys.append(keys.copy())
-        self.blocks.append(np.searchsorted(self.edges, keys if places is None else places, side="right").astype(np.int32) - 1)
         self.held += len(keys)
 
     def full(self) -> Iterator[pa.RecordBatch]:
@@ -57,21 +54,25 @@ class Pile:
     def rest(self) -> Iterator[pa.RecordBatch]:
         """What there is."""
         if self.held:
-            keys = np.concatenate(self.keys)
-            owners = np.repeat(np.arange(len(self.ids), dtype=np.uint16), [len(k) for k in self.keys])
-            blocks = np.concatenate(self.blocks)
-            order = np.lexsort((keys, blocks))
-            keys, owners, docs = keys[order], owners[order], np.array(self.ids, np.int64).tobytes()
-            edges = np.append(0, np.cumsum(np.bincount(blocks, minlength=len(self.edges))))
-            for block in np.flatnonzero(np.diff(edges)).tolist():
-                i, j = edges[block], edges[block + 1]
-                columns = [pa.array([block], pa.int32()), *(pa.array([c], pa.binary()) for c in (docs, _planes(keys[i:j]), _planes(owners[i:j])))]
-                yield pa.RecordBatch.from_arrays(columns, ["block", "docs", "keys", "owners"])
+            keys, ids = np.concatenate(self.keys), np.array(self.ids, np.int64)
+            owners = np.repeat(np.arange(len(ids), dtype=np.uint16), [len(k) for k in self.keys])
+            order = np.argsort(keys)  # blocks are ranges of keys
+            keys, owners = keys[order], owners[order]
+            blocks = block_of(keys, self.n_blocks)
+            heads = np.flatnonzero(np.append(True, blocks[1:] != blocks[:-1]))
+            for i, j in zip(heads.tolist(), [*heads[1:].tolist(), len(keys)]):
+                columns = [ids.tobytes(), planes(keys[i:j]), planes(owners[i:j])]
+                yield pa.RecordBatch.from_arrays([pa.array(blocks[i : i + 1]), *(pa.array([c], pa.binary()) for c in columns)], ["block", "docs", "keys", "owners"])
         self._clear()
 
 
+def block_of(hashes: np.ndarray, blocks: int) -> np.ndarray:
+    """Which of ``blocks`` equal ranges of hashes each one falls into."""
+    return ((hashes >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int32)
+
+
 def unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The documents and keys of all postings in packed rows."""
-    docs = [np.frombuffer(d.as_buffer(), np.int64)[_from_planes(o, np.uint16)] for d, o in zip(table.column("docs"), table.column("owners"))]
-    keys = [_from_planes(k, np.uint64) for k in table.column("keys")]
+    docs = [np.frombuffer(d.as_buffer(), np.int64)[from_planes(o, np.uint16)] for d, o in zip(table.column("docs"), table.column("owners"))]
+    keys = [from_planes(k, np.uint64) for k in table.column("keys")]
     return np.concatenate(docs or [np.zeros(0, np.int64)]), np.concatenate(keys or [np.zeros(0, np.uint64)])

@@ -1,29 +1,33 @@
 """Removal of passages that an earlier document already holds, by looking up every run of words.
 
-The reference is the set of all runs of ``WINDOW`` words, each with the
-smallest id of a document that holds it.  It is indexed in blocks by a hash, so every block serves
-all documents and none has to hold the corpus.  Known runs that begin at neighbouring words form one duplicate span,
-a factor.  Its runs may come from different documents, so no single document need hold the whole factor.
+The reference is the set of all runs of ``WINDOW`` words, each with the smallest id of a document that holds it.
+Documents are dealt to piles.  A pile asks for each distinct run once, however many of its documents hold it, and names
+the first of them.  Index blocks, chosen by a hash, answer with one bit per run: whether another pile has an
+earlier holder.  So what travels grows with the distinct runs of each pile, and no task has to hold the corpus.
+Known runs that begin at neighbouring words form one duplicate span, a factor.  Its runs may come from different
+documents, so no single document need hold the whole factor.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm.blocks import PACKED, Pile, unpack
-from cadenza.llm.words import covered, hash_windows, hash_words, mix, split_words, text_slices
+from cadenza.llm.blocks import block_of, from_planes, planes
+from cadenza.llm.words import Words, covered, hash_windows, hash_words, mix, split_words
 from cadenza.session import ship_package
 
 WINDOW = 13
 #: Words of the shorter runs that choose a run's index block; no more than the window.
 PART = 4
-#: Bytes of text whose runs share one index block, about.
+#: Bytes of text whose runs share one index block, about, and of the texts in one pile, at most on average.
 BLOCK_BYTES = 24 << 20
+PILE_BYTES = 8 << 20
 
 
 def least_part(hashes: np.ndarray, window: int) -> np.ndarray:
@@ -39,60 +43,95 @@ def least_part(hashes: np.ndarray, window: int) -> np.ndarray:
     return mix(least)
 
 
-def _index_runs(window: int, blocks: int):
-    """Send the runs of every document to their index blocks."""
-    def index(batches):
-        pile = Pile(blocks)
-        for batch in text_slices(batches):
-            words = split_words(batch.column("text"))
-            hashes = hash_words(words)
-            runs, places = hash_windows(hashes, window), least_part(hashes, window)
-            for doc, (a, b) in zip(batch.column("doc_id").to_pylist(), words.rows()):
-                if b - a >= window:
-                    pile.add(doc, runs[a : b - window + 1], places[a : b - window + 1])
-                    yield from pile.full()
-        yield from pile.rest()
-
-    return index
-
-
-def _known_runs(table: pa.Table) -> pa.Table:
-    """The runs of an index block that a document shares with one of a smaller id: per document, their sorted hashes."""
-    doc, run = unpack(table)
-    order = np.argsort(run)
-    doc, run = doc[order], run[order]
-    heads = np.flatnonzero(np.append(True, run[1:] != run[:-1])) if len(run) else np.zeros(0, np.int64)
-    first = np.repeat(np.minimum.reduceat(doc, heads), np.diff(np.append(heads, len(run)))) if len(run) else doc
-    later = doc > first
-    doc, run = doc[later], run[later]
-    order = np.argsort(doc, kind="stable")
-    doc, run = doc[order], run[order]
-    heads = np.flatnonzero(np.append(True, doc[1:] != doc[:-1])) if len(doc) else np.zeros(0, np.int64)
-    ends = np.append(heads[1:], len(doc))
-    return pa.table([pa.array(doc[heads], pa.int64()), pa.array([run[i:j].tobytes() for i, j in zip(heads, ends)], pa.binary())], ["holder", "known"])
-
-
-def _parse(window: int):
-    """Cut each document into factors and keep what no factor of sufficient length covers."""
-    def parse(batches):
-        for batch in text_slices(batches):
-            words = split_words(batch.column("text"))
-            runs, removed, kept, factors = hash_windows(hash_words(words), window), [], [], []
-            for row, ((a, b), known) in enumerate(zip(words.rows(), batch.column("known"))):
-                parts = [np.frombuffer(part.as_buffer(), np.uint64) for part in known.values] if known.is_valid and b - a >= window else []
-                starts = np.flatnonzero(np.isin(runs[a : b - window + 1], np.concatenate(parts))) if parts else np.zeros(0, np.int64)
-                gone = covered(starts, window, b - a)
-                breaks = np.flatnonzero(np.diff(starts) > 1)
-                firsts, lasts = starts[np.append(0, breaks + 1)] if len(starts) else starts, starts[np.append(breaks, -1)] if len(starts) else starts
-                factors.append([{"start": int(i), "length": int(j - i) + window} for i, j in zip(firsts, lasts)])
-                removed.append(int(gone.sum()))
-                text = words.text(row).split()
-                kept.append(b" ".join(text if not removed[-1] else [w for w, g in zip(text, gone.tolist()) if not g]).decode())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(words.first), pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string()),
-                 pa.array(factors, pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32())])))],
-                ["doc_id", "n_words", "n_removed", "kept_text", "factors"],
-            )
+@dataclass
+class Runs:
+    """The runs of a pile: where each begins, whose it is, and its number among the distinct ones.
+
+    Distinct runs are in the order of their blocks and hashes, which does not depend on the order of the texts.
+    """
+
+    words: Words
+    starts: np.ndarray
+    docs: np.ndarray
+    number: np.ndarray
+    keys: np.ndarray
+    blocks: np.ndarray
+    first: np.ndarray
+
+
+def pile_runs(table: pa.Table, window: int, blocks: int) -> Runs:
+    """Find the runs of all texts with a ``doc_id``, and the smallest id that holds each of them in this pile."""
+    words = split_words(table.column("text").combine_chunks())
+    hashes, ids = hash_words(words), table.column("doc_id")
+    row = np.repeat(np.arange(table.num_rows), np.diff(words.first))
+    named = ids.is_valid().to_numpy()
+    inside = row[: max(0, len(row) - window + 1)]
+    starts = np.flatnonzero((inside == row[window - 1 :]) & named[inside])
+    docs = ids.fill_null(0).to_numpy()[row[starts]]
+    runs, places = hash_windows(hashes, window)[starts], block_of(least_part(hashes, window)[starts], blocks)
+    order = np.lexsort((runs, places))
+    runs, places = runs[order], places[order]
+    new = np.ones(len(runs), dtype=bool)
+    new[1:] = (runs[1:] != runs[:-1]) | (places[1:] != places[:-1])
+    number = np.empty(len(runs), dtype=np.int64)
+    number[order] = np.cumsum(new) - 1
+    first = np.minimum.reduceat(docs[order], np.flatnonzero(new)) if len(runs) else docs
+    return Runs(words, starts, docs, number, runs[new], places[new], first)
+
+
+def _ask(window: int, blocks: int):
+    """One question for each index block that a pile has runs in."""
+    def ask(table: pa.Table) -> pa.Table:
+        runs = pile_runs(table, window, blocks)
+        heads = np.flatnonzero(np.append(True, runs.blocks[1:] != runs.blocks[:-1])) if len(runs.keys) else np.zeros(0, np.int64)
+        parts = list(zip(heads.tolist(), [*heads[1:].tolist(), len(runs.keys)]))
+        return pa.table({
+            "block": pa.array(runs.blocks[heads], pa.int32()),
+            "pile": pa.array([table.column("pile")[0].as_py()] * len(parts), pa.int64()),
+            "keys": pa.array([planes(runs.keys[i:j]) for i, j in parts], pa.binary()),
+            "first": pa.array([planes(runs.first[i:j]) for i, j in parts], pa.binary()),
+        })
+
+    return ask
+
+
+def _answer(table: pa.Table) -> pa.Table:
+    """For every run that a pile asked for, a bit: whether a document of another pile with a smaller id has it."""
+    keys = [from_planes(k, np.uint64) for k in table.column("keys")]
+    edges = np.cumsum([len(k) for k in keys])[:-1]
+    runs, docs = np.concatenate(keys), np.concatenate([from_planes(f, np.int64) for f in table.column("first")])
+    order = np.argsort(runs)
+    runs, docs = runs[order], docs[order]
+    heads = np.flatnonzero(np.append(True, runs[1:] != runs[:-1]))
+    known = np.empty(len(runs), dtype=bool)
+    known[order] = docs > np.repeat(np.minimum.reduceat(docs, heads), np.diff(np.append(heads, len(runs))))
+    bits = [np.packbits(part).tobytes() for part in np.split(known, edges)]
+    return pa.table([table.column("pile"), table.column("block"), pa.array(bits, pa.binary())], ["pile", "block", "known"])
+
+
+def _parse(window: int, blocks: int):
+    """Cut each document of a pile into factors and keep what none of them covers."""
+    def parse(table: pa.Table, answers: pa.Table) -> pa.Table:
+        runs = pile_runs(table, window, blocks)
+        known = np.zeros(len(runs.keys), dtype=bool)
+        for block, bits in zip(answers.column("block").to_pylist(), answers.column("known")):
+            i, j = np.searchsorted(runs.blocks, [block, block + 1])
+            known[i:j] = np.unpackbits(np.frombuffer(bits.as_buffer(), np.uint8), count=j - i)
+        found = runs.starts[known[runs.number] | (runs.first[runs.number] < runs.docs)]
+        gone = covered(found, window, len(runs.words.starts))
+        removed, kept, factors = [], [], []
+        for row, (a, b) in enumerate(runs.words.rows()):
+            i, j = np.searchsorted(found, [a, b])
+            starts, text = found[i:j] - a, runs.words.text(row).split()
+            breaks = np.flatnonzero(np.diff(starts) > 1)
+            ends = zip(starts[np.append(0, breaks + 1)].tolist(), starts[np.append(breaks, -1)].tolist()) if i < j else ()
+            factors.append([{"start": first, "length": last - first + window} for first, last in ends])
+            removed.append(int(gone[a:b].sum()) if i < j else 0)
+            kept.append(b" ".join([w for w, g in zip(text, gone[a:b].tolist()) if not g] if i < j else text).decode())
+        return pa.table({
+            "doc_id": table.column("doc_id"), "n_words": pa.array(np.diff(runs.words.first), pa.int64()), "n_removed": pa.array(removed, pa.int64()),
+            "kept_text": pa.array(kept, pa.string()), "factors": pa.array(factors, pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32())]))),
+        })
 
     return parse
 
@@ -105,16 +144,21 @@ def remove_known_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     A null or empty text has no words; repeated rows of one document do not count as earlier; rows without a ``doc_id``
     are neither indexed nor changed.  Other columns are not read.
 
-    Runs travel as 64-bit hashes in one packed row for each index block and a few million runs; there are as many
-    blocks as the text needs, so memory per task stays the same at any size.  Texts are shuffled once, to meet their known runs.
+    There are as many piles and index blocks as the text needs, so memory per task stays the same at any size but for
+    the longest text.  A passage that very many documents share reaches its block once per pile.
     """
-    ship_package(docs.sparkSession)
+    spark = docs.sparkSession
+    ship_package(spark)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    indexed = texts.where("doc_id is not null").mapInArrow(_index_runs(window, max(1, math.ceil(size / BLOCK_BYTES))), PACKED)
-    known = indexed.groupBy("block").applyInArrow(_known_runs, "holder long, known binary").groupBy("holder").agg(F.collect_list("known").alias("known"))
-    parsed = texts.join(known, F.col("doc_id") == F.col("holder"), "left").select("doc_id", "text", "known")
-    return parsed.mapInArrow(_parse(window), "doc_id long, n_words long, n_removed long, kept_text string, factors array<struct<start:int,length:int>>")
+    blocks = max(1, math.ceil(size / BLOCK_BYTES))
+    piles = max(math.ceil(size / PILE_BYTES), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # Piles follow from the rows alone: a task that runs again asks the same questions in the same order.
+    dealt = texts.withColumn("pile", F.pmod(F.xxhash64("doc_id", "text"), F.lit(piles).cast("long"))).groupBy("pile")
+    asked = dealt.applyInArrow(_ask(window, blocks), "block int, pile long, keys binary, first binary")
+    answers = asked.groupBy("block").applyInArrow(_answer, "pile long, block int, known binary")
+    columns = "doc_id long, n_words long, n_removed long, kept_text string, factors array<struct<start:int,length:int>>"
+    return dealt.cogroup(answers.groupBy("pile")).applyInArrow(_parse(window, blocks), columns)
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
