@@ -61,7 +61,8 @@ class Pile:
             blocks = block_of(keys, self.n_blocks)
             heads = np.flatnonzero(np.append(True, blocks[1:] != blocks[:-1]))
             for i, j in zip(heads.tolist(), [*heads[1:].tolist(), len(keys)]):
-                columns = [ids.tobytes(), planes(keys[i:j]), planes(owners[i:j])]
+                there, numbers = np.unique(owners[i:j], return_inverse=True)  # a row names its own documents alone, however many blocks there are
+                columns = [ids[there].tobytes(), planes(keys[i:j]), planes(numbers.astype(np.uint16))]
                 yield pa.RecordBatch.from_arrays([pa.array(blocks[i : i + 1]), *(pa.array([c], pa.binary()) for c in columns)], ["block", "docs", "keys", "owners"])
         self._clear()
 
