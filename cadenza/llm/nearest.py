@@ -117,8 +117,10 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataF
     def needed(batches):
         for batch in batches:
             points = _matrix(batch.column("vector"), width)
-            most = points @ pivots[numbers].T + np.linalg.norm(points, axis=1)[:, None] * radius
-            row, cell = np.nonzero(most * (1 + 1e-9) + 1 >= sure)
+            lengths = np.linalg.norm(points, axis=1)[:, None]
+            most = points @ pivots[numbers].T + lengths * radius
+            rounding = 1 + 1e-7 * lengths * (np.linalg.norm(pivots[numbers], axis=1) + radius)
+            row, cell = np.nonzero(most + rounding >= sure)
             yield pa.RecordBatch.from_arrays([*(c.take(pa.array(row)) for c in batch.columns), pa.array(numbers[cell], pa.int32())], ["vec_id", "vector", "cell"])
 
     # A group meets its rows in slices, and a group that outgrew its size is cut, so that no pair of them is large.

@@ -6,6 +6,8 @@ import random
 
 import pyarrow as pa
 
+from pyspark.sql import functions as F
+
 from cadenza.llm import chat, mixing, nearest, toxicity
 
 
@@ -61,6 +63,14 @@ def test_neighbours_match_all_pairs(spark, monkeypatch):
     assert {tuple(r) for r in nearest.nearest_vectors(vectors, vectors.where("vec_id % 5 = 0")).collect()} == expected
 
 
+def test_neighbours_with_large_negative_products(spark):
+    query = spark.range(40).orderBy(F.xxhash64("id")).first().id  # the pivot of its group, so that bounds are tight
+    rows = [(i, [100_000.0] if i == query else [-100_000.0 - i]) for i in range(40)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest.nearest_vectors(vectors, vectors.where(F.col("vec_id") == query)).collect()
+    assert [r.vec_id for r in sorted(found, key=lambda r: r.rank)] == [i for i in range(40) if i != query][:5]
+
+
 def test_toxicity_on_held_out_documents():
     rng = random.Random(11)
     words = ["".join(rng.choice(["ta", "re", "no", "li", "sem", "or"]) for _ in range(rng.randrange(1, 4))) for _ in range(3000)]
