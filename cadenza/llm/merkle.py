@@ -68,8 +68,9 @@ class Appender:
 
     def finish(self) -> str:
         """Complete the runs that are still open; the root."""
-        for level, run in enumerate(self.open[:-1]):
-            if run:
+        for level in range(len(self.open) - 1):
+            # Read here: closing the level below may have filled and closed this one.
+            if self.open[level]:
                 self._complete(level)
         return self.open[-1][0][0]
 

@@ -64,6 +64,17 @@ def test_witnesses_lead_to_the_root_from_their_own_leaf_only(found):
     assert all(row.folded == row.root and row.other != row.root for row in found)
 
 
+@pytest.mark.parametrize("size", [15, 16, 17, 241, 255, 256, 257, 500, 4081, 4095, 4096])
+def test_a_short_last_run_may_fill_the_run_above(size):
+    leaves = [_digest(str(number)) for number in range(size)]
+    levels = next(n for n in range(4) if merkle.FANOUT**n >= size)
+    tree = merkle.Appender(levels)
+    for digest in leaves:
+        tree.append(digest)
+    assert tree.finish() == _root(leaves)
+    assert {len(witness) for witness in tree.witnesses} == {levels}
+
+
 def test_no_rows_make_no_manifest(spark):
     assert merkle.manifest(spark.createDataFrame([], SCHEMA)).count() == 0
 
