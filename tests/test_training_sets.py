@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from cadenza.operators import tensors
 from cadenza.plans import lesson_features as LF
 from cadenza.plans import lessons
 
@@ -44,3 +46,14 @@ def test_training_sets_divide_students_and_fit_on_the_training_set(spark, small_
     assert train.where("exists(lesson_material_vect, x -> x = 0) or exists(keyword_comments_vect, x -> x = 0)").isEmpty()
     tallest = train.select(F.explode("lesson_material_vect").alias("i")).agg(F.max("i"), F.count_distinct("i")).first()
     assert tallest[0] == tallest[1]
+
+
+def test_rendered_images_are_handed_on_a_few_at_once():
+    raw = pa.RecordBatch.from_pydict(
+        {"image_id": list(range(100)), "height": [1] * 100, "width": [2] * 100, "channels": [1] * 100, "pixels": [[float(i), 7.0] for i in range(100)]},
+        pa.schema({"image_id": pa.int64(), "height": pa.int32(), "width": pa.int32(), "channels": pa.int32(), "pixels": pa.list_(pa.float32())}),
+    ).append_column("_params", pa.nulls(100, pa.list_(pa.float64())))
+    parts = list(tensors.render(2, 2)(iter([raw])))
+    assert max(map(len, parts)) <= tensors.RENDERED_AT_ONCE
+    rows = [row for part in parts for row in part.to_pylist()]
+    assert rows == [{"image_id": i, "pixels": [i, i, i, 7, 7, 7] * 2} for i in range(100)]
