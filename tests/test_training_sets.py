@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from cadenza.operators import tensors
+from cadenza.plans import images
 from cadenza.plans import lesson_features as LF
 from cadenza.plans import lessons
 
@@ -57,3 +59,14 @@ def test_rendered_images_are_handed_on_a_few_at_once():
     assert max(map(len, parts)) <= tensors.RENDERED_AT_ONCE
     rows = [row for part in parts for row in part.to_pylist()]
     assert rows == [{"image_id": i, "pixels": [i, i, i, 7, 7, 7] * 2} for i in range(100)]
+
+
+def test_stored_tensors_lie_in_small_row_groups(spark, small_dir, scratch):
+    table = images.build_training_table(spark, small_dir, scratch, size=8)
+    groups = [group for file in table.inputFiles() for group in _row_groups(file.removeprefix("file://"))]
+    assert sum(groups) == table.count() and max(groups) <= images.ROW_GROUP
+
+
+def _row_groups(file: str) -> list[int]:
+    about = pq.ParquetFile(file).metadata
+    return [about.row_group(i).num_rows for i in range(about.num_row_groups)]
