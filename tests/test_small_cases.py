@@ -18,7 +18,7 @@ from cadenza.operators import notes as N
 from cadenza.operators import scores as SC
 from cadenza.operators import stats as S
 from cadenza.operators.indexing import global_index, index_within, running_offset, running_sum_within
-from cadenza.operators.sequences import sliding_windows
+from cadenza.operators.sequences import packed_sequences, sliding_windows, unpacked_windows
 
 # Profile weights used only to exercise key estimation in these tests.
 TEST_WEIGHTS = {
@@ -107,6 +107,14 @@ def test_sliding_windows_small(spark):
     assert out == [(0, [1, 2, 3], 4), (1, [2, 3, 4], 5)]
 
 
+def test_packed_sequences_hold_each_value_once_and_give_all_windows(spark):
+    rows = [(g, p, [float(g), float(p)]) for g, n in ((1, 3), (2, 4), (3, 200)) for p in range(n)]
+    packed = packed_sequences(spark.createDataFrame(rows, "g int, p long, v array<double>"), ["g"], "p", "v", 3, block=64).cache()
+    assert sum(len(r._values) for r in packed.collect()) == 2 * (4 + 200 + 3 * 3)  # three values are repeated where a row ends
+    got = sorted((r.g, r.start_pos, r.inputs, r.label) for r in unpacked_windows(packed, 3, 2).collect())
+    assert got == [(g, p, [v for k in range(3) for v in (g, p + k)], [g, p + 3]) for g, n in ((2, 4), (3, 200)) for p in range(n - 3)]
+
+
 def test_sliding_windows_cross_block_boundaries(spark):
     n, length = 1000, 7
     df = spark.range(n).select(F.lit(1).alias("g"), F.col("id").alias("pos"), (F.col("id") * 3).alias("v"))
