@@ -5,6 +5,10 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
+from cadenza.operators import scores as SC
+from cadenza.operators.sequences import sliding_windows
 from cadenza.plans import lessons, notes, scores
 from cadenza.plans import lesson_store as LS
 from cadenza.sources.tables import read_table
@@ -61,3 +65,12 @@ def test_period_read_touches_one_partition(spark, small_dir):
     assert re.search(r"PartitionFilters: \[[^\]]*week_start", _plan(one))
     assert {r.week_start for r in one.select("week_start").distinct().collect()} == {week}
     assert one.count() == routed.where(F.col("week_start") == F.lit(week)).count()
+
+
+def test_windows_of_one_small_file_are_cut_in_many_tasks(spark):
+    encoded = spark.createDataFrame([(i, "60 _ r") for i in range(40)], "seq_id long, encoded string").coalesce(1)
+    vocab = spark.createDataFrame([("/", 1), ("60", 2), ("_", 3), ("r", 4)], "term string, term_id long")
+    windows = SC.encoded_windows(encoded, vocab, 2)
+    assert windows.rdd.getNumPartitions() > 1
+    got = sorted((r.start_pos, r.input_ids, r.label_id) for r in windows.where("seq_id = 7").collect())
+    assert got == [(0, [2, 3], 4), (1, [3, 4], 1), (2, [4, 1], 1)]
