@@ -74,3 +74,10 @@ def test_windows_of_one_small_file_are_cut_in_many_tasks(spark):
     assert windows.rdd.getNumPartitions() > 1
     got = sorted((r.start_pos, r.input_ids, r.label_id) for r in windows.where("seq_id = 7").collect())
     assert got == [(0, [2, 3], 4), (1, [3, 4], 1), (2, [4, 1], 1)]
+
+
+def test_one_hot_indices_are_computed_a_batch_at_a_time(spark):
+    rows = spark.createDataFrame([([1, 3, 2], 3, 3), ([4, 1, 4], 2, 4)], "ids array<long>, label long, v long")
+    sparse = rows.select(*SC.one_hot_sparse(F.col("ids"), F.col("label"), F.col("v"), 3))
+    assert "lambdafunction" not in _plan(sparse)
+    assert [tuple(r) for r in sparse.collect()] == [(9, [0, 5, 7], 2), (12, [3, 4, 11], 1)]
