@@ -81,3 +81,10 @@ def test_one_hot_indices_are_computed_a_batch_at_a_time(spark):
     sparse = rows.select(*SC.one_hot_sparse(F.col("ids"), F.col("label"), F.col("v"), 3))
     assert "lambdafunction" not in _plan(sparse)
     assert [tuple(r) for r in sparse.collect()] == [(9, [0, 5, 7], 2), (12, [3, 4, 11], 1)]
+
+
+def test_sliding_windows_are_slices_of_blocks(spark):
+    df = spark.range(50).select(F.lit(1).alias("g"), F.col("id").alias("pos"), (F.col("id") * 2).alias("v"))
+    windows = sliding_windows(df, ["g"], "pos", "v", 4, block=16)
+    assert "Window [" not in _plan(windows)
+    assert sorted((r.start_pos, r.inputs) for r in windows.collect()) == [(i, [2 * (i + k) for k in range(4)]) for i in range(46)]
