@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -67,6 +68,14 @@ def test_stored_tensors_lie_in_small_row_groups(spark, small_dir, scratch):
     assert sum(groups) == table.count() and max(groups) <= images.ROW_GROUP
 
 
+def test_pooled_pixels_are_stored_beside_the_tensors(spark, small_dir, scratch):
+    rows = images.build_training_table(spark, small_dir, scratch, size=8, pool=2).select("pixels", "pooled").collect()
+    assert rows
+    for row in rows:
+        blocks = np.array(row.pixels).reshape(2, 4, 2, 4, 3).mean(axis=(1, 3))
+        assert np.allclose(row.pooled, blocks.ravel())
+
+
 def _row_groups(file: str) -> list[int]:
     about = pq.ParquetFile(file).metadata
     return [about.row_group(i).num_rows for i in range(about.num_row_groups)]
