@@ -7,6 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from cadenza.operators import notes as N
 from cadenza.operators import scores as SC
 from cadenza.operators.sequences import sliding_windows
 from cadenza.plans import lessons, notes, scores
@@ -88,3 +89,10 @@ def test_sliding_windows_are_slices_of_blocks(spark):
     windows = sliding_windows(df, ["g"], "pos", "v", 4, block=16)
     assert "Window [" not in _plan(windows)
     assert sorted((r.start_pos, r.inputs) for r in windows.collect()) == [(i, [2 * (i + k) for k in range(4)]) for i in range(46)]
+
+
+def test_notes_are_shuffled_once_for_training_rows(spark, small_dir):
+    """Apart from one row per slice of time, which is aggregated before it is shuffled."""
+    lines = _plan(N.training_rows(read_table(spark, small_dir, "note_events"))).split("\n")
+    below = [after for line, after in zip(lines, lines[1:]) if "Exchange hashpartitioning" in line]
+    assert below and sum("Aggregate" not in line for line in below) == 1

@@ -50,3 +50,13 @@ def test_percentiles_equal_a_full_sort(spark, q):
 
 def test_percentiles_of_no_values(spark):
     assert exact_percentile(spark.createDataFrame([(None,)], "v double"), ["v"], 0.5).count() == 0
+
+
+def test_previous_value_can_keep_the_first_group_alone(spark):
+    rows = [(i, g, t, float(i * 7 % 50)) for g, tracks in (("a", (2, 5)), ("b", (0, 2, 3))) for t in tracks for i in range(t * 100, t * 100 + 20)]
+    notes = spark.createDataFrame(rows, "id long, g string, t int, at double").repartition(4)
+    of_all = previous_value(notes, ["g", "t"], ["at", "id"], "id", "prev", 10.0, "pos")
+    of_first = previous_value(notes, ["g", "t"], ["at", "id"], "id", "prev", 10.0, "pos", first="t")
+    wanted = of_all.where("(g = 'a' and t = 2) or (g = 'b' and t = 0)")
+    assert sorted(map(str, of_first.collect())) == sorted(map(str, wanted.collect()))
+    assert of_first.count() == 40
