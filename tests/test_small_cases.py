@@ -115,6 +115,14 @@ def test_packed_sequences_hold_each_value_once_and_give_all_windows(spark):
     assert got == [(g, p, [v for k in range(3) for v in (g, p + k)], [g, p + 3]) for g, n in ((2, 4), (3, 200)) for p in range(n - 3)]
 
 
+def test_heads_of_tracks_have_the_same_steps_as_whole_tracks(spark):
+    rows = [(i, g, t, 1, 60, 90, i * 3 % 17 / 4, 9.0) for g in (1, 2) for t in (g, 3) for i in range(100 * g + 10 * t, 100 * g + 10 * t + 9)]
+    notes = spark.createDataFrame(rows, "note_id long, seq_id long, track int, program int, pitch int, velocity int, start double, end double")
+    whole = N.training_rows(notes).where("pos < 4").collect()
+    assert len(whole) == 8 and {(r.seq_id, r.track) for r in whole} == {(1, 1), (2, 2)}
+    assert sorted(whole) == sorted(N.training_rows(N.track_heads(notes, 4)).collect())
+
+
 def test_sliding_windows_cross_block_boundaries(spark):
     n, length = 1000, 7
     df = spark.range(n).select(F.lit(1).alias("g"), F.col("id").alias("pos"), (F.col("id") * 3).alias("v"))
