@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
-from cadenza.plans import lessons, notes
+from cadenza.plans import lessons, notes, scores
 from cadenza.plans.notes import _deltas
 
 
@@ -84,3 +86,9 @@ def test_generated_notes_follow_the_rules(spark, small_dir):
         assert all(r.step >= 0 and r.duration >= 0 and 0 <= r.pitch <= 127 for r in seq_rows)
         starts = [r.start for r in seq_rows]
         assert starts == sorted(starts)
+
+
+def test_token_windows_can_be_cut_without_being_stored(spark, small_dir, scratch):
+    cut = scores.cut_token_windows(spark, small_dir, f"{scratch}/cut")
+    assert _rows(cut) == _rows(scores.prepare_token_windows(spark, small_dir, f"{scratch}/stored"))
+    assert sorted(os.listdir(f"{scratch}/cut")) == ["encoded", "vocab.json"]
